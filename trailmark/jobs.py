@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailmark.plans import attribution as A
+from trailmark.plans import metrics as M
+from trailmark.plans import statistics as ST
 from trailmark.plans import typed as TY
+from trailmark.session import tune_for_deep_plans
 from trailmark.sources.tables import Staged
 
 
+def _staged(spark: SparkSession, folder: str) -> Staged:
+    tune_for_deep_plans(spark)
+    return Staged.from_folder(spark, folder)
+
+
 def _typed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    st = Staged.from_folder(spark, folder)
+    st = _staged(spark, folder)
     return TY.clean_actions(st.actions), TY.clean_signups(st.signups), TY.clean_page_map(st.pages)
 
 
@@ -29,23 +37,23 @@ def attributed_table(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- typed layer
 
 def quarantine_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.quarantine_actions(Staged.from_folder(spark, folder).actions)
+    return TY.quarantine_actions(_staged(spark, folder).actions)
 
 
 def quarantine_signups(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.quarantine_signups(Staged.from_folder(spark, folder).signups)
+    return TY.quarantine_signups(_staged(spark, folder).signups)
 
 
 def clean_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.clean_actions(Staged.from_folder(spark, folder).actions)
+    return TY.clean_actions(_staged(spark, folder).actions)
 
 
 def clean_signups(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.clean_signups(Staged.from_folder(spark, folder).signups)
+    return TY.clean_signups(_staged(spark, folder).signups)
 
 
 def clean_page_map(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.clean_page_map(Staged.from_folder(spark, folder).pages)
+    return TY.clean_page_map(_staged(spark, folder).pages)
 
 
 # ---------------------------------------------------------------- attribution
@@ -76,3 +84,76 @@ def build_attributed(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_signup_actions(spark: SparkSession, folder: str) -> DataFrame:
     return A.shared_signup_actions(attributed_table(spark, folder))
+
+
+# ---------------------------------------------------------------- metrics
+
+def _mart(fn):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(attributed_table(spark, folder))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+conversion_count_by_country = _mart(M.conversion_count_by_country)
+daily_rate_by_page_category = _mart(M.daily_rate_by_page_category)
+rate_by_selected_page_categories = _mart(M.rate_by_selected_page_categories)
+daily_rate_by_ui_element = _mart(M.daily_rate_by_ui_element)
+daily_overall_rate = _mart(M.daily_overall_rate)
+rate_by_country = _mart(M.rate_by_country)
+conversions_by_page_category = _mart(M.conversions_by_page_category)
+conversions_by_ui_element = _mart(M.conversions_by_ui_element)
+weekly_rate_by_country = _mart(M.weekly_rate_by_country)
+daily_rate_by_device = _mart(M.daily_rate_by_device)
+weekly_conversions = _mart(M.weekly_conversions)
+weekly_conversions_by_ui_element = _mart(M.weekly_conversions_by_ui_element)
+weekly_conversions_by_measurement_category = _mart(M.weekly_conversions_by_measurement_category)
+high_value_by_country_bucket = _mart(M.high_value_by_country_bucket)
+high_value_by_country = _mart(M.high_value_by_country)
+max_conversion_delay = _mart(M.max_conversion_delay)
+score_bucket_counts = _mart(M.score_bucket_counts)
+match_basis_share = _mart(M.match_basis_share)
+conversion_delay_histogram = _mart(M.conversion_delay_histogram)
+session_summary = _mart(M.session_summary)
+conversion_delay_quantiles_approx = _mart(M.conversion_delay_quantiles_approx)
+
+
+def signup_attribution_daily(spark: SparkSession, folder: str) -> DataFrame:
+    actions, signups, pages = _typed(spark, folder)
+    return M.signup_attribution_daily(signups, A.build_attributed(actions, signups, pages))
+
+
+def distinct_sessions_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return M.distinct_sessions_daily_approx(clean_actions(spark, folder))
+
+
+# ---------------------------------------------------------------- statistics
+
+def forecast_overall_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.forecast_overall_rate(M.daily_overall_rate(attributed_table(spark, folder)), 60)
+
+
+def forecast_rate_by_page_category(spark: SparkSession, folder: str) -> DataFrame:
+    daily = M.daily_rate_by_page_category(attributed_table(spark, folder))
+    return ST.forecast_by_group(daily, "page_category", 21)
+
+
+def forecast_rate_by_ui_element(spark: SparkSession, folder: str) -> DataFrame:
+    daily = M.daily_rate_by_ui_element(attributed_table(spark, folder))
+    return ST.forecast_by_group(daily, "ui_element", 21)
+
+
+def chi_square_page_category(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.chi_square_by(M.conversions_by_page_category(attributed_table(spark, folder)),
+                            "page_category")
+
+
+def chi_square_ui_element(spark: SparkSession, folder: str) -> DataFrame:
+    counts = M.conversions_by_ui_element(attributed_table(spark, folder)).drop("conversion_rate")
+    return ST.chi_square_by(counts, "ui_element")
+
+
+def chi_square_country(spark: SparkSession, folder: str) -> DataFrame:
+    counts = M.rate_by_country(attributed_table(spark, folder)).drop("conversion_rate")
+    return ST.chi_square_by(counts, "conversion_country")
