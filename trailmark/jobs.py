@@ -9,13 +9,18 @@ shared folder of ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmark.plans import attribution as A
 from trailmark.plans import metrics as M
+from trailmark.plans import nearest as N
+from trailmark.plans import pipeline as P
 from trailmark.plans import statistics as ST
+from trailmark.sources.catalog import Catalog
 from trailmark.plans import typed as TY
 from trailmark.session import tune_for_deep_plans
-from trailmark.sources.tables import Staged
+from trailmark.sources import feed
+from trailmark.sources.tables import Staged, read_table
 
 
 def _staged(spark: SparkSession, folder: str) -> Staged:
@@ -157,3 +162,106 @@ def chi_square_ui_element(spark: SparkSession, folder: str) -> DataFrame:
 def chi_square_country(spark: SparkSession, folder: str) -> DataFrame:
     counts = M.rate_by_country(attributed_table(spark, folder)).drop("conversion_rate")
     return ST.chi_square_by(counts, "conversion_country")
+
+
+# ---------------------------------------------------------------- nearest flavour
+
+def asof_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    actions, signups, _ = _typed(spark, folder)
+    return N.asof_nearest(actions, signups)
+
+
+def _nearest_table(spark: SparkSession, folder: str) -> DataFrame:
+    actions, signups, pages = _typed(spark, folder)
+    return N.build_attributed_nearest(actions, signups, pages)
+
+
+def build_attributed_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest-flavour table, appended to the analytics layer's Parquet dataset."""
+    catalog = Catalog.for_run(spark, "nearest")
+    return catalog.append(_nearest_table(spark, folder), "analytics", "attributed_nearest")
+
+
+def nearest_winner_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-table clean-up of the nearest flavour, written as the cleaned dataset."""
+    catalog = Catalog.for_run(spark, "nearest-cleanup")
+    table = catalog.append(_nearest_table(spark, folder), "analytics", "attributed_nearest")
+    return catalog.write_version(N.nearest_winner_cleanup(table), "analytics", "attributed_nearest_cleaned")
+
+
+def slowest_conversions_top100(spark: SparkSession, folder: str) -> DataFrame:
+    return N.slowest_conversions_top100(N.nearest_winner_cleanup(_nearest_table(spark, folder)))
+
+
+# ---------------------------------------------------------------- staging and loads
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    tune_for_deep_plans(spark)
+    return read_table(spark, folder, "feed_lines")
+
+
+def ingest_actions_csv(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = Catalog.for_run(spark, "ingest-actions")
+    return catalog.append(feed.ingest_actions_csv(_lines(spark, folder), feed.load_time()),
+                          "staging", "site_actions")
+
+
+def ingest_signups_csv(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = Catalog.for_run(spark, "ingest-signups")
+    return catalog.append(feed.ingest_signups_csv(_lines(spark, folder), feed.load_time()),
+                          "staging", "signups")
+
+
+def ingest_page_map_csv(spark: SparkSession, folder: str) -> DataFrame:
+    catalog = Catalog.for_run(spark, "ingest-pages")
+    return catalog.append(feed.ingest_page_map_csv(_lines(spark, folder), feed.load_time()),
+                          "staging", "page_categories")
+
+
+def load_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
+    return P.load_staging_layer(_lines(spark, folder), Catalog.for_run(spark, "staging"))
+
+
+def run_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    st = _staged(spark, folder)
+    return P.run_full_load(_lines(spark, folder), st.pages, Catalog.for_run(spark, "full-load"))
+
+
+def _upsert_job(table: str, source: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        staged = read_table(spark, folder, source)
+        tune_for_deep_plans(spark)
+        catalog = Catalog.for_run(spark, f"upsert-{table}")
+        return P.upsert_at_cutoff(catalog, table, staged, P.midpoint_load(staged))
+    job.__name__ = f"upsert_{table}"
+    job.__doc__ = (f"Typed {table} built from the loads up to the middle load time, then "
+                   "the later loads merged in as a new version.")
+    return job
+
+
+upsert_actions = _upsert_job("actions", "site_actions")
+upsert_signups = _upsert_job("signups", "signups")
+upsert_page_map = _upsert_job("page_categories", "page_categories")
+
+
+def rows_since_last_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged actions a typed table built from the earlier half of the loads has not taken in."""
+    staged = _staged(spark, folder).actions
+    target = TY.clean_actions(staged.where(F.col("batched_at") <= F.lit(P.midpoint_load(staged))
+                                           .cast("timestamp_ntz")))
+    return TY.rows_since_last_load(staged, TY.latest_load(target))
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    st = _staged(spark, folder)
+    return TY.duplicate_key_report(st.actions, st.signups, st.pages)
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    st = _staged(spark, folder)
+    return TY.late_arrival_report(st.actions, st.signups)
+
+
+def page_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    actions, _, pages = _typed(spark, folder)
+    return TY.page_category_coverage(actions, pages)

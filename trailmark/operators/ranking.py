@@ -17,21 +17,27 @@ from pyspark.sql import functions as F
 
 
 def number_within_groups(df: DataFrame, *, group: Sequence[str], split: Column,
-                         order: Sequence[Column], extra: DataFrame | None = None) -> DataFrame:
+                         order: Sequence[Column], extra: DataFrame | None = None,
+                         sums: dict[str, Column] | None = None) -> DataFrame:
     """Add ``_rank`` (1..n in ``order``) and ``_size`` (n) per ``group``.
 
     ``split`` must be non-decreasing along ``order`` within a group and never
-    NULL.  ``extra``, if given, is a table keyed by ``group`` whose other
-    columns are attached to every row of the group.
+    NULL.  ``sums`` maps output names to numeric row expressions summed over
+    the whole group (computed in the same aggregation as the counts).
+    ``extra``, if given, is a table keyed by ``group`` whose other columns are
+    attached to every row of the group.
     """
+    sums = sums or {}
     keyed = df.withColumn("_split", split)
-    per_sub = keyed.groupBy(*group, "_split").agg(F.count(F.lit(1)).alias("_cnt"))
+    per_sub = keyed.groupBy(*group, "_split").agg(
+        F.count(F.lit(1)).alias("_cnt"), *[F.sum(e).alias(f"_s_{n}") for n, e in sums.items()])
     before = Window.partitionBy(*group).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*group)
     offsets = per_sub.select(
         *group, "_split",
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_cnt").over(whole).alias("_size"))
+        F.sum("_cnt").over(whole).alias("_size"),
+        *[F.sum(f"_s_{n}").over(whole).alias(n) for n in sums])
     if extra is not None:
         offsets = offsets.join(extra, list(group), "left")
     inner = Window.partitionBy(*group, "_split").orderBy(*order)

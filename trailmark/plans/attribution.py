@@ -127,6 +127,7 @@ def attribution_winner(actions: DataFrame, signups: DataFrame, split: int = 1) -
 
 
 def with_session_counters(rows: DataFrame, *, won_id: str = "broker_id",
+                          shared: str | None = "conversion_mapped_count",
                           split_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Add session_action_counter, last_action_by_session_count,
     is_last_action_by_session and conversions_by_session.
@@ -135,28 +136,40 @@ def with_session_counters(rows: DataFrame, *, won_id: str = "broker_id",
     the won signup id ``won_id``.  All actions with a NULL session form one
     session.  Sessions are split by hour for the numbering, so a session with
     a large share of all rows is still numbered by many tasks.
+
+    conversions_by_session (distinct won signups) is the number of winning
+    rows of the session minus the repeats of one signup inside it.  Repeats
+    only occur among tied winners (``shared`` > 1, when that column is given),
+    so the correction is computed on that small set and the full table needs
+    no distinct aggregation.
     """
     g = [F.col("session_id").isNull().alias("_gnull"),
          F.coalesce(F.col("session_id"), F.lit(0).cast("bigint")).alias("_g")]
     keyed = rows.select("*", *g)
-    conv = (keyed.where(F.col(won_id).isNotNull())
-            .groupBy("_gnull", "_g").agg(F.count_distinct(won_id).alias("conversions_by_session")))
+    tied = keyed.where(F.col(won_id).isNotNull())
+    if shared is not None:
+        tied = tied.where(F.col(shared) > 1)
+    repeats = (tied.groupBy("_gnull", "_g", won_id).agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("_gnull", "_g").agg(F.sum(F.col("_n") - 1).alias("_repeats")))
     at = TM.epoch_micros(F.col("created_at"))
     split = F.coalesce(TM.floor_div(at, split_micros), F.lit(_LAST).cast("bigint"))
     ranked = number_within_groups(
         keyed, group=["_gnull", "_g"], split=split,
-        order=[F.col("created_at").asc_nulls_last(), F.col("id").asc()], extra=conv)
+        order=[F.col("created_at").asc_nulls_last(), F.col("id").asc()], extra=repeats,
+        sums={"_won": F.col(won_id).isNotNull().cast("bigint")})
+    conversions = F.col("_won") - F.coalesce(F.col("_repeats"), F.lit(0))
     return ranked.select(
         *rows.columns,
         F.col("_rank").cast("bigint").alias("session_action_counter"),
         F.col("_size").cast("bigint").alias("last_action_by_session_count"),
         (F.col("_rank") == F.col("_size")).alias("is_last_action_by_session"),
-        F.coalesce(F.col("conversions_by_session"), F.lit(0)).cast("bigint").alias("conversions_by_session"))
+        conversions.cast("bigint").alias("conversions_by_session"))
 
 
 def session_counters(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
     first = first_match(actions.select("id", "session_id", "country_name", "created_at"), signups, split)
-    w = pick_winners(first).select("id", "session_id", "created_at", "broker_id")
+    w = pick_winners(first).select("id", "session_id", "created_at", "broker_id",
+                                   "conversion_mapped_count")
     c = with_session_counters(w)
     return c.select(F.col("id").alias("conversion_id"), "session_id", "session_action_counter",
                     "last_action_by_session_count", "is_last_action_by_session",

@@ -2,7 +2,8 @@
 
 Each ``<job>.sql`` beside this module finishes the WITH list of
 ``typed_layer.sql`` (the typed tables and the attributed table written as a
-naive theta join) with its own SELECT.  The statements run over views named
+naive theta join; for the nearest flavour also ``nearest_layer.sql``) with its
+own SELECT.  The statements run over views named
 like the staged tables.
 """
 
@@ -13,10 +14,20 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
+# Jobs whose statement also needs the nearest-flavour definitions.
+_NEAREST = ("asof_nearest", "build_attributed_nearest", "nearest_winner_cleanup",
+            "slowest_conversions_top100")
+_SHARED = ("typed_layer", "nearest_layer")
+
+
 def reference_sql(name: str) -> str:
     """Complete SQL text for job ``name``."""
-    return (_HERE / "typed_layer.sql").read_text() + "\n" + (_HERE / f"{name}.sql").read_text()
+    parts = [(_HERE / "typed_layer.sql").read_text()]
+    if name in _NEAREST:
+        parts.append((_HERE / "nearest_layer.sql").read_text())
+    parts.append((_HERE / f"{name}.sql").read_text())
+    return "\n".join(parts)
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "typed_layer")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _SHARED)
