@@ -8,11 +8,14 @@ shared folder of ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.plans import attribution as A
 from trailmark.plans import metrics as M
+from trailmark.plans import incremental as INC
 from trailmark.plans import nearest as N
 from trailmark.plans import pipeline as P
 from trailmark.plans import statistics as ST
@@ -265,3 +268,31 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 def page_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
     actions, _, pages = _typed(spark, folder)
     return TY.page_category_coverage(actions, pages)
+
+
+# ---------------------------------------------------------------- incremental
+
+def incremental_recompute_affected(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions touched by the last day of loads (cutoff: one day before the latest load)."""
+    st = _staged(spark, folder)
+    latest = max(TY.latest_load(st.actions), TY.latest_load(st.signups))
+    cutoff = F.lit(latest - dt.timedelta(days=1)).cast("timestamp_ntz")
+    actions, signups = TY.clean_actions(st.actions), TY.clean_signups(st.signups)
+    return INC.recompute_affected(actions, signups, st.actions.where(F.col("batched_at") > cutoff),
+                                  st.signups.where(F.col("batched_at") > cutoff))
+
+
+def incremental_refresh(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
+    """Daily refresh replayed in ``runs`` runs over the staged loads; the last run's table.
+
+    Each run takes the loads up to its cutoff (evenly spaced load times, the
+    last run taking everything), so the result equals a full rebuild.
+    """
+    st = _staged(spark, folder)
+    catalog = Catalog.for_run(spark, "refresh")
+    lo, hi = st.actions.agg(F.min("batched_at"), F.max("batched_at")).first()
+    table = None
+    for i in range(1, runs + 1):
+        upto = None if i == runs or lo is None else lo + (hi - lo) * i / runs
+        table = INC.refresh(catalog, st.actions, st.signups, st.pages, upto)
+    return table
