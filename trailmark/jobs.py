@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trailmark.plans import attribution as A
 from trailmark.plans import metrics as M
+from trailmark.plans import dashboard as DB
 from trailmark.plans import incremental as INC
 from trailmark.plans import nearest as N
 from trailmark.plans import pipeline as P
@@ -296,3 +297,12 @@ def incremental_refresh(spark: SparkSession, folder: str, runs: int = 3) -> Data
         upto = None if i == runs or lo is None else lo + (hi - lo) * i / runs
         table = INC.refresh(catalog, st.actions, st.signups, st.pages, upto)
     return table
+
+
+# ---------------------------------------------------------------- dashboard
+
+def refresh_dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the attributed table once, then write the eleven chart datasets from it."""
+    actions, signups, pages = _typed(spark, folder)
+    catalog = Catalog.for_run(spark, "dashboard")
+    return DB.refresh_dashboard(catalog, P.publish_attributed(catalog, actions, signups, pages))
