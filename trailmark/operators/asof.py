@@ -68,33 +68,38 @@ def next_within(left: DataFrame, right: DataFrame, *, key: str, time: str, tick:
     width = _width(max_ticks, split)
     left_cols = left.columns
     live = F.col(key).isNotNull() & F.col(time).isNotNull() & F.col(tick).isNotNull()
-    dead = left.where(~live).withColumn(out, F.lit(None).cast(right.schema[carry].dataType))
     found_type = F.struct(F.col(tick).alias("t"), F.col(carry).alias("c"))
 
-    lrows = left.where(live).select(
-        F.col(key).alias("_k"), F.col(time).alias("_time"),
-        F.floor(F.col(tick) / F.lit(width)).cast("bigint").alias("_bucket"),
+    # Left rows that can never match (NULL key or time) go through the same
+    # pass under a key of their own, so the input is read once and they never
+    # gather in one task.
+    lrows = left.select(
+        F.when(live, F.lit(False)).otherwise(F.lit(True)).alias("_dead"),
+        F.when(live, F.col(key).cast("string"))
+        .otherwise(F.xxhash64(*[F.col(c) for c in left_cols]).cast("string")).alias("_k"),
+        F.col(time).alias("_time"),
+        F.when(live, F.floor(F.col(tick) / F.lit(width)).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        .alias("_bucket"),
         F.lit(_LEFT).alias("_kind"), F.lit(None).cast("string").alias("_tie"),
         F.struct(*left_cols).alias("_left"),
         F.lit(None).cast(right.select(found_type.alias("f")).schema["f"].dataType).alias("_found"))
     rrows = right.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select(
-        F.col(key).alias("_k"), F.col(time).alias("_time"),
+        F.lit(False).alias("_dead"), F.col(key).cast("string").alias("_k"), F.col(time).alias("_time"),
         _reach_buckets(F.col(tick), max_ticks, width).alias("_bucket"),
         F.lit(_RIGHT).alias("_kind"), F.col(tie).cast("string").alias("_tie"),
         F.lit(None).cast(lrows.schema["_left"].dataType).alias("_left"),
         found_type.alias("_found"))
 
-    w = (Window.partitionBy("_k", "_bucket")
-         .orderBy(F.col("_time").desc(), F.col("_kind").asc(), F.col("_tie").desc_nulls_last())
+    w = (Window.partitionBy("_dead", "_k", "_bucket")
+         .orderBy(F.col("_time").desc_nulls_last(), F.col("_kind").asc(), F.col("_tie").desc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     nearest = F.last("_found", ignorenulls=True).over(w)
-    matched = (lrows.unionByName(rrows)
-               .withColumn("_near", nearest)
-               .where(F.col("_kind") == _LEFT)
-               .select("_left.*",
-                       F.when(F.col("_near.t") - F.col(f"_left.{tick}") <= max_ticks,
-                              F.col("_near.c")).alias(out)))
-    return matched.unionByName(dead)
+    return (lrows.unionByName(rrows)
+            .withColumn("_near", nearest)
+            .where(F.col("_kind") == _LEFT)
+            .select("_left.*",
+                    F.when(F.col("_near.t") - F.col(f"_left.{tick}") <= max_ticks,
+                           F.col("_near.c")).alias(out)))
 
 
 def nearest_either_side(left: DataFrame, right: DataFrame, *, time: str, tie: str,

@@ -120,7 +120,7 @@ def pick_winners(first: DataFrame) -> DataFrame:
 
 
 def attribution_winner(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
-    first = first_match(actions.select("id", "country_name", "created_at"), signups, split)
+    first = first_match(actions.select("id", "country_name", "created_at"), signups, split).checkpoint()
     w = pick_winners(first)
     return w.select(F.col("id").alias("conversion_id"), "broker_id", "conversion_seconds",
                     "is_converted", "conversion_mapped_count", "is_several_conversion")
@@ -167,9 +167,10 @@ def with_session_counters(rows: DataFrame, *, won_id: str = "broker_id",
 
 
 def session_counters(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
-    first = first_match(actions.select("id", "session_id", "country_name", "created_at"), signups, split)
+    first = first_match(actions.select("id", "session_id", "country_name", "created_at"),
+                        signups, split).checkpoint()
     w = pick_winners(first).select("id", "session_id", "created_at", "broker_id",
-                                   "conversion_mapped_count")
+                                   "conversion_mapped_count").checkpoint()
     c = with_session_counters(w)
     return c.select(F.col("id").alias("conversion_id"), "session_id", "session_action_counter",
                     "last_action_by_session_count", "is_last_action_by_session",
@@ -190,10 +191,13 @@ def build_attributed(actions: DataFrame, signups: DataFrame, pages: DataFrame,
     """The wide attributed table: one row per typed action.
 
     ``actions``, ``signups`` and ``pages`` are typed tables (clean_* jobs).
-    ``batched_at`` is the time of this build.
+    ``batched_at`` is the time of this build.  The first matches and the
+    winner pick are each read by several branches of the next step, so they
+    are checkpointed (to the shared checkpoint folder) instead of recomputed.
     """
     acts = actions.drop("batched_at").join(page_lookup(pages), "measurement_category", "left")
-    w = pick_winners(first_match(acts, signups, split))
+    first = first_match(acts, signups, split).checkpoint()
+    w = pick_winners(first).checkpoint()
     c = with_session_counters(w)
     return c.select(
         F.col("id").alias("conversion_id"), "session_id", "session_action_counter",

@@ -26,6 +26,31 @@ def _n(name: str) -> Column:
 
 # ---------------------------------------------------------------- actions
 
+def _parsed_actions(staged: DataFrame) -> DataFrame:
+    """Staged actions with every field parsed once and the first failing check.
+
+    Adds ``_n_*`` (missing tokens as NULL), ``_v_*`` (typed values, NULL when
+    not parseable) and ``_reason``; a field fails its check when it is present
+    but has no typed value.
+    """
+    n = staged.select("*", *[T.nullify_tokens(F.col(c)).alias(f"_n_{c}") for c in ACTION_FIELDS])
+    v = n.select(
+        "*",
+        T.to_long(F.col("_n_id")).alias("_v_id"),
+        T.to_long(F.col("_n_session_id")).alias("_v_session_id"),
+        T.to_flag(F.col("_n_is_mobile")).alias("_v_is_mobile"),
+        TM.parse_action_time(F.col("_n_created_at")).alias("_v_created_at"))
+    reason = (F.when(F.col("_v_id").isNull(), F.lit("id"))
+              .when(_present_bad("session_id"), F.lit("session_id"))
+              .when(_present_bad("is_mobile"), F.lit("is_mobile"))
+              .when(_present_bad("created_at"), F.lit("created_at")))
+    return v.withColumn("_reason", reason)
+
+
+def _present_bad(field: str) -> Column:
+    return F.col(f"_n_{field}").isNotNull() & F.col(f"_v_{field}").isNull()
+
+
 def action_reject_reason(df: DataFrame) -> Column:
     """First failing typing check of a staged action row, NULL if it types."""
     id_, sess, mob, at = _n("id"), _n("session_id"), _n("is_mobile"), _n("created_at")
@@ -37,26 +62,24 @@ def action_reject_reason(df: DataFrame) -> Column:
 
 def quarantine_actions(staged: DataFrame) -> DataFrame:
     """Staged action rows that cannot be typed, as delivered, with the reason."""
-    return (staged.withColumn("reason", action_reject_reason(staged))
-            .where(F.col("reason").isNotNull())
-            .select(*ACTION_FIELDS, "batched_at", "reason"))
+    return (_parsed_actions(staged).where(F.col("_reason").isNotNull())
+            .select(*ACTION_FIELDS, "batched_at", F.col("_reason").alias("reason")))
 
 
 def typed_action_rows(staged: DataFrame) -> DataFrame:
     """Typed action rows (before dedup) plus the staged texts used to break ties."""
-    ok = staged.where(action_reject_reason(staged).isNull())
-    return ok.select(
-        T.to_long(_n("id")).alias("id"),
-        T.to_long(_n("session_id")).alias("session_id"),
-        T.country(_n("country_name")).alias("country_name"),
-        T.to_flag(_n("is_mobile")).alias("is_mobile"),
-        _n("ui_element").alias("ui_element"),
-        TM.parse_action_time(_n("created_at")).alias("created_at"),
-        _n("measurement_category").alias("measurement_category"),
+    return _parsed_actions(staged).where(F.col("_reason").isNull()).select(
+        F.col("_v_id").alias("id"),
+        F.col("_v_session_id").alias("session_id"),
+        T.country(F.col("_n_country_name")).alias("country_name"),
+        F.col("_v_is_mobile").alias("is_mobile"),
+        F.col("_n_ui_element").alias("ui_element"),
+        F.col("_v_created_at").alias("created_at"),
+        F.col("_n_measurement_category").alias("measurement_category"),
         F.col("batched_at"),
-        _n("country_name").alias("_raw_country"),
-        _n("is_mobile").alias("_raw_mobile"),
-        _n("session_id").alias("_raw_session"),
+        F.col("_n_country_name").alias("_raw_country"),
+        F.col("_n_is_mobile").alias("_raw_mobile"),
+        F.col("_n_session_id").alias("_raw_session"),
     )
 
 
@@ -86,11 +109,23 @@ def signup_reject_reason(df: DataFrame) -> Column:
                   F.lit("important_score")))
 
 
+def _parsed_signups(staged: DataFrame) -> DataFrame:
+    """Staged signups with every field parsed once and the first failing check."""
+    n = staged.select("*", *[T.nullify_tokens(F.col(c)).alias(f"_n_{c}") for c in SIGNUP_FIELDS])
+    v = n.select(
+        "*",
+        T.to_long(F.col("_n_timestamp")).alias("_v_timestamp"),
+        F.when(F.col("_n_important_score") == F.lit("#REF!"), F.lit(0).cast("bigint"))
+        .otherwise(T.to_long(F.col("_n_important_score"))).alias("_v_important_score"))
+    reason = (F.when(_present_bad("timestamp"), F.lit("timestamp"))
+              .when(_present_bad("important_score"), F.lit("important_score")))
+    return v.withColumn("_reason", reason)
+
+
 def quarantine_signups(staged: DataFrame) -> DataFrame:
     """Staged signup rows that cannot be typed, as delivered, with the reason."""
-    return (staged.withColumn("reason", signup_reject_reason(staged))
-            .where(F.col("reason").isNotNull())
-            .select(*SIGNUP_FIELDS, "batched_at", "reason"))
+    return (_parsed_signups(staged).where(F.col("_reason").isNotNull())
+            .select(*SIGNUP_FIELDS, "batched_at", F.col("_reason").alias("reason")))
 
 
 def signup_key(ts_text: Column, ip_text: Column) -> Column:
@@ -103,15 +138,12 @@ TYPED_SIGNUP_COLUMNS = ("id", "timestamp", "country_residency", "ip_country",
 
 
 def typed_signup_rows(staged: DataFrame) -> DataFrame:
-    ok = staged.where(signup_reject_reason(staged).isNull())
-    score = _n("important_score")
-    return ok.select(
-        signup_key(_n("timestamp"), _n("ip_country")).alias("id"),
-        TM.from_epoch_seconds(T.to_long(_n("timestamp"))).alias("timestamp"),
-        T.country(_n("country_residency")).alias("country_residency"),
-        T.country(_n("ip_country")).alias("ip_country"),
-        F.when(score == F.lit("#REF!"), F.lit(0).cast("bigint"))
-        .otherwise(T.to_long(score)).alias("important_score"),
+    return _parsed_signups(staged).where(F.col("_reason").isNull()).select(
+        signup_key(F.col("_n_timestamp"), F.col("_n_ip_country")).alias("id"),
+        TM.from_epoch_seconds(F.col("_v_timestamp")).alias("timestamp"),
+        T.country(F.col("_n_country_residency")).alias("country_residency"),
+        T.country(F.col("_n_ip_country")).alias("ip_country"),
+        F.col("_v_important_score").alias("important_score"),
         F.col("batched_at"),
     )
 
