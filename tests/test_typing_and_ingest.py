@@ -102,3 +102,27 @@ def test_file_reader_matches_line_table(spark, tmp_path):
     assert staged[0].country_residency == "Bonaire, Sint Eustatius and Saba"
     assert staged[1].country_residency is None and staged[1].ip_country == "spain "
     assert staged[1].important_score == "#REF!"
+
+
+def test_bulk_csv_reader_same_fields(spark, tmp_path):
+    # Made-up delivery with a quoted separator and quoted tokens.
+    path = tmp_path / "export-001.csv"
+    path.write_text('id;session_id;country_name;is_mobile;ui_element;created_at;measurement_category\n'
+                    '1;2;"Bonaire; Saba";True;"a;b";2026-03-02 10:00:00;"null"\n'
+                    '3;NA;Spain;False;;2026-03-02 10:00:01;m\n')
+    rows = sorted(feed.read_csv_files(spark, str(path), "actions", LOAD).collect(), key=lambda r: r.id)
+    assert [(r.id, r.session_id, r.country_name, r.ui_element, r.measurement_category) for r in rows] == [
+        ("1", "2", "Bonaire; Saba", "a;b", None), ("3", None, "Spain", None, "m")]
+
+
+def test_catalog_versions_and_views(spark, tmp_path):
+    from trailmark.sources.catalog import Catalog
+    catalog = Catalog(spark, str(tmp_path / "layers"))
+    catalog.create_namespaces()
+    catalog.create_tables()
+    assert catalog.read("typed", "actions").count() == 0
+    catalog.write_version(spark.range(3), "analytics", "numbers")
+    catalog.write_version(spark.range(5), "analytics", "numbers")
+    assert catalog.versions("analytics", "numbers") == ["v000001", "v000002"]
+    assert "analytics_numbers" in catalog.register_views()
+    assert spark.sql("SELECT count(*) AS n FROM analytics_numbers").first().n == 5

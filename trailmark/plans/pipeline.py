@@ -83,6 +83,7 @@ def run_full_load(lines: DataFrame, pages: DataFrame, catalog: Catalog) -> DataF
     from its staged table.  Rows of one run share one load time.
     """
     catalog.create_namespaces()
+    catalog.create_tables()
     loaded_at = feed.load_time()
     acts = catalog.append(feed.ingest_actions_csv(lines, loaded_at), "staging", "site_actions")
     sgns = catalog.append(feed.ingest_signups_csv(lines, loaded_at), "staging", "signups")

@@ -11,10 +11,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from trailmark.schemas import TYPED_ACTIONS, TYPED_PAGES, TYPED_SIGNUPS
 from trailmark.session import shared_root
 
 LAYERS = ("staging", "typed", "quarantine", "analytics")
+TYPED_TABLES = {"actions": TYPED_ACTIONS, "signups": TYPED_SIGNUPS, "page_categories": TYPED_PAGES}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,6 +59,28 @@ class Catalog:
         for layer in LAYERS:
             mkdirs(self.spark, f"{self.root}/{layer}")
 
+    def create_tables(self, tables: dict[str, StructType] = TYPED_TABLES, layer: str = "typed") -> None:
+        """Create each missing table as an empty first version with its declared schema."""
+        for name, schema in tables.items():
+            if not self.versions(layer, name):
+                self.write_version(self.spark.createDataFrame([], schema), layer, name)
+
+    def register_views(self) -> list[str]:
+        """Register the newest version of every table as temp view ``<layer>_<table>``.
+
+        For ad-hoc SQL over the layers: ``spark.sql("SELECT ... FROM typed_actions")``.
+        """
+        names = []
+        for layer in LAYERS:
+            for table in list_dirs(self.spark, f"{self.root}/{layer}"):
+                df = self.read(layer, table)
+                if df is None and exists(self.spark, f"{self.table_path(layer, table)}/data"):
+                    df = self.spark.read.parquet(f"{self.table_path(layer, table)}/data")
+                if df is not None:
+                    df.createOrReplaceTempView(f"{layer}_{table}")
+                    names.append(f"{layer}_{table}")
+        return names
+
     def table_path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
