@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.operators.dedup import assert_unique
 from trailmark.plans import attribution as A
 from trailmark.plans import metrics as M
 from trailmark.plans import dashboard as DB
@@ -46,23 +47,45 @@ def attributed_table(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- typed layer
 
 def quarantine_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.quarantine_actions(_staged(spark, folder).actions)
+    """Untypeable staged actions, written to the quarantine layer."""
+    catalog = Catalog.for_run(spark, "quarantine-actions")
+    return catalog.write_version(TY.quarantine_actions(_staged(spark, folder).actions),
+                                 "quarantine", "site_actions")
 
 
 def quarantine_signups(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.quarantine_signups(_staged(spark, folder).signups)
+    """Untypeable staged signups, written to the quarantine layer."""
+    catalog = Catalog.for_run(spark, "quarantine-signups")
+    return catalog.write_version(TY.quarantine_signups(_staged(spark, folder).signups),
+                                 "quarantine", "signups")
+
+
+def _publish_typed(spark: SparkSession, name: str, staged: DataFrame, quarantine, clean, key: str,
+                   quarantine_table: str | None) -> DataFrame:
+    catalog = Catalog.for_run(spark, f"typed-{name}")
+    if quarantine is not None:
+        catalog.write_version(quarantine(staged), "quarantine", quarantine_table)
+    written = catalog.write_version(clean(staged), "typed", name)
+    assert_unique(written, [key], f"typed {name}")
+    return written
 
 
 def clean_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.clean_actions(_staged(spark, folder).actions)
+    """Typed actions: quarantine written, typed table written and its id checked unique."""
+    return _publish_typed(spark, "actions", _staged(spark, folder).actions, TY.quarantine_actions,
+                          TY.clean_actions, "id", "site_actions")
 
 
 def clean_signups(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.clean_signups(_staged(spark, folder).signups)
+    """Typed signups: quarantine written, typed table written and its id checked unique."""
+    return _publish_typed(spark, "signups", _staged(spark, folder).signups, TY.quarantine_signups,
+                          TY.clean_signups, "id", "signups")
 
 
 def clean_page_map(spark: SparkSession, folder: str) -> DataFrame:
-    return TY.clean_page_map(_staged(spark, folder).pages)
+    """Typed page lookup, written."""
+    return _publish_typed(spark, "page_categories", _staged(spark, folder).pages, None,
+                          TY.clean_page_map, "page_category", None)
 
 
 # ---------------------------------------------------------------- attribution
@@ -88,7 +111,9 @@ def session_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_attributed(spark: SparkSession, folder: str) -> DataFrame:
-    return attributed_table(spark, folder)
+    """The attributed table, written as a new version after its key is checked unique."""
+    actions, signups, pages = _typed(spark, folder)
+    return P.publish_attributed(Catalog.for_run(spark, "attributed"), actions, signups, pages)
 
 
 def shared_signup_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +159,7 @@ def signup_attribution_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_sessions_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return M.distinct_sessions_daily_approx(clean_actions(spark, folder))
+    return M.distinct_sessions_daily_approx(TY.clean_actions(_staged(spark, folder).actions))
 
 
 # ---------------------------------------------------------------- statistics
