@@ -123,14 +123,18 @@ def nearest_either_side(left: DataFrame, right: DataFrame, *, time: str, tie: st
                      F.col(carry).alias("c"))
     found_type = right.select(found.alias("f")).schema["f"].dataType
     live = F.col(time).isNotNull()
-    dead = left.where(~live).withColumn(out, F.lit(None).cast(right.schema[carry].dataType))
 
-    lrows = left.where(live).select(
-        F.col(time).alias("_time"), F.floor(F.col(time) / F.lit(bucket)).cast("bigint").alias("_b"),
+    # Left rows without a time get a bucket of their own (a hash of the row,
+    # flagged dead), so the input is read once and they never share a task.
+    lrows = left.select(
+        (~live).alias("_dead"), F.col(time).alias("_time"),
+        F.when(live, F.floor(F.col(time) / F.lit(bucket)).cast("bigint"))
+        .otherwise(F.xxhash64(*[F.col(c) for c in left_cols])).alias("_b"),
         F.lit(_LEFT).alias("_kind"), F.lit(None).cast("string").alias("_tie"),
         F.struct(*left_cols).alias("_left"), F.lit(None).cast(found_type).alias("_found"))
     rrows = right.where(F.col(time).isNotNull()).select(
-        F.col(time).alias("_time"), F.floor(F.col(time) / F.lit(bucket)).cast("bigint").alias("_b"),
+        F.lit(False).alias("_dead"), F.col(time).alias("_time"),
+        F.floor(F.col(time) / F.lit(bucket)).cast("bigint").alias("_b"),
         F.lit(_RIGHT).alias("_kind"), F.col(tie).cast("string").alias("_tie"),
         F.lit(None).cast(lrows.schema["_left"].dataType).alias("_left"), found.alias("_found"))
     rows = lrows.unionByName(rrows)
@@ -138,20 +142,20 @@ def nearest_either_side(left: DataFrame, right: DataFrame, *, time: str, tie: st
     running = (Window.unboundedPreceding, Window.currentRow)
     # Backward: ascending time, right rows before left rows at the same instant,
     # equal right instants by ascending tie so the last one is the greatest.
-    wb = (Window.partitionBy("_b").orderBy(F.col("_time").asc(), F.col("_kind").desc(),
+    wb = (Window.partitionBy("_dead", "_b").orderBy(F.col("_time").asc(), F.col("_kind").desc(),
                                           F.col("_tie").asc_nulls_first()).rowsBetween(*running))
     # Forward: descending time, left rows before right rows at the same instant,
     # equal right instants by descending tie so the last one is the smallest.
-    wf = (Window.partitionBy("_b").orderBy(F.col("_time").desc(), F.col("_kind").asc(),
+    wf = (Window.partitionBy("_dead", "_b").orderBy(F.col("_time").desc(), F.col("_kind").asc(),
                                           F.col("_tie").desc_nulls_last()).rowsBetween(*running))
     inside = (rows.withColumn("_back", F.last("_found", ignorenulls=True).over(wb))
               .withColumn("_fwd", F.last("_found", ignorenulls=True).over(wf))
               .where(F.col("_kind") == _LEFT)
-              .select("_b", "_left", "_back", "_fwd"))
+              .select("_dead", "_b", "_left", "_back", "_fwd"))
 
     # One row per bucket: its latest and earliest right row, then the nearest
     # ones strictly before / after the bucket by running windows over buckets.
-    per_bucket = rows.groupBy("_b").agg(
+    per_bucket = rows.where(~F.col("_dead")).groupBy("_b").agg(
         F.max(F.when(F.col("_kind") == _RIGHT, F.struct(F.col("_time").alias("k1"),
                                                          F.col("_tie").alias("k2"),
                                                          F.col("_found").alias("f")))).alias("_last"),
@@ -165,7 +169,8 @@ def nearest_either_side(left: DataFrame, right: DataFrame, *, time: str, tie: st
         F.last(F.col("_last.f"), ignorenulls=True).over(before).alias("_prev"),
         F.last(F.col("_first.f"), ignorenulls=True).over(after).alias("_next"))
 
-    joined = inside.join(edges, "_b", "left")
+    # Dead rows look up no edges (their bucket is a hash, not a time bucket).
+    joined = inside.join(edges.withColumn("_dead", F.lit(False)), ["_dead", "_b"], "left")
     back = F.coalesce(F.col("_back"), F.col("_prev"))
     fwd = F.coalesce(F.col("_fwd"), F.col("_next"))
     t = F.col(f"_left.{time}")
@@ -173,5 +178,4 @@ def nearest_either_side(left: DataFrame, right: DataFrame, *, time: str, tie: st
     gap_f = fwd.getField("t") - t
     pick = (F.when(back.isNull(), fwd).when(fwd.isNull(), back)
             .when(gap_b <= gap_f, back).otherwise(fwd))
-    matched = joined.select("_left.*", pick.getField("c").alias(out))
-    return matched.unionByName(dead)
+    return joined.select("_left.*", F.when(~F.col("_dead"), pick.getField("c")).alias(out))
