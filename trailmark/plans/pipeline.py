@@ -34,7 +34,9 @@ def load_staging_layer(lines: DataFrame, catalog: Catalog,
     """Stage the three delivered sources in one load; rows and files per source.
 
     Staging keeps every delivery: a second run appends the same rows again
-    with a later load time.  The report counts this load only.
+    with a later load time.  The report counts this load only: data rows
+    staged, and files with at least one line.  Both counts are one-row
+    aggregates, joined one row to one row.
     """
     catalog.create_namespaces()
     loaded_at = loaded_at or feed.load_time()
@@ -43,9 +45,10 @@ def load_staging_layer(lines: DataFrame, catalog: Catalog,
                           ("page_categories", "page_categories")):
         staged = catalog.append(feed.parse_lines(lines, source, loaded_at), "staging", table)
         this_load = staged.where(F.col("batched_at") == F.lit(loaded_at).cast("timestamp_ntz"))
-        reports.append(this_load.agg(F.lit(source).alias("source"),
-                                     F.count(F.lit(1)).alias("rows_loaded"),
-                                     F.count_distinct("file_name").alias("files_loaded")))
+        rows = this_load.agg(F.lit(source).alias("source"), F.count(F.lit(1)).alias("rows_loaded"))
+        files = (lines.where(F.col("file_name").startswith(feed.SOURCES[source][0]))
+                 .agg(F.count_distinct("file_name").alias("files_loaded")))
+        reports.append(rows.crossJoin(files))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
