@@ -132,3 +132,11 @@ def test_first_match_plan_has_no_nested_loop(spark, sf001):
     plan = A.attribution_first_match(actions, signups)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
+
+
+def test_nearest_and_candidates_plans_have_no_nested_loop(spark, sf001):
+    from trailmark import jobs
+    actions, signups, _ = jobs._typed(spark, sf001)
+    for df in (N.asof_nearest(actions, signups), A.attribution_candidates(actions, signups)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
