@@ -137,3 +137,18 @@ def word_windows(words: Words, width: int, short_rows: bool = False) -> Windows:
     first = np.arange(rows[-1]) + np.repeat(words.rows[:-1] - rows[:-1], made)
     end = first + np.repeat(np.minimum(counts, width), made)
     return Windows(_ranges(words.hashes, _WORD_BASE, first, end), first, rows)
+
+
+def planes(values: np.ndarray) -> bytes:
+    """64-bit values as eight planes of bytes, so that equal high bytes lie together and compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
+
+
+def range_edges(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each of so many equal ranges of the hash space begins among sorted hashes."""
+    inner = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    return np.concatenate(([0], np.searchsorted(hashes, inner), [len(hashes)])).astype(np.int64)

@@ -14,22 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.llm.hashing import split_words, text_bytes, word_windows
+from trailmark.llm.hashing import from_planes, planes, range_edges, split_words, text_bytes, word_windows
 
 BLOCK_BYTES = 8 << 20
 _LAST_ID = np.iinfo(np.int64).max
+_NONE = np.zeros(1, np.uint64)
 _INTERVALS = pa.list_(pa.struct([("first_word", pa.int32()), ("end_word", pa.int32())]))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit values as eight planes of bytes, so that equal high bytes lie together and compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def _values(planes: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
-
-
 def _ids(table: pa.Table) -> np.ndarray:
     return table["doc_id"].fill_null(_LAST_ID).to_numpy()
 
@@ -46,12 +38,6 @@ def _distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ordered[firsts], least, place
 
 
-def _range_edges(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of so many equal ranges of the hash space begins among the sorted hashes."""
-    inner = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-    return np.concatenate(([0], np.searchsorted(hashes, inner), [len(hashes)])).astype(np.int64)
-
-
 def remove_repeated_passages(docs: DataFrame, width: int = 50, id_column: str = "doc_id",
                              text_column: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each document without the words of any window that also begins in a document with a smaller id.
@@ -80,18 +66,18 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_column: str =
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         _, _, found, ids = windows(table)
         hashes, least, _ = _distinct(found.hashes, ids)
-        edges = _range_edges(hashes, blocks)
+        edges = range_edges(hashes, blocks)
         used = np.flatnonzero(np.diff(edges))
         return pa.table({
             "hash_range": pa.array(used, pa.int64()),
             "block": pa.array(np.full(len(used), key[0].as_py()), pa.int64()),
-            "hashes": pa.array([_planes(hashes[edges[i]:edges[i + 1]]) for i in used], pa.binary()),
-            "ids": pa.array([_planes(least[edges[i]:edges[i + 1]]) for i in used], pa.binary()),
+            "hashes": pa.array([planes(np.diff(hashes[edges[i]:edges[i + 1]], prepend=_NONE)) for i in used], pa.binary()),
+            "ids": pa.array([planes(least[edges[i]:edges[i + 1]]) for i in used], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        hashes = [_values(x, np.uint64) for x in table["hashes"].to_pylist()]
-        ids = np.concatenate([_values(x, np.int64) for x in table["ids"].to_pylist()])
+        hashes = [np.cumsum(from_planes(x, np.uint64)) for x in table["hashes"].to_pylist()]
+        ids = np.concatenate([from_planes(x, np.int64) for x in table["ids"].to_pylist()])
         _, least, place = _distinct(np.concatenate(hashes), ids)
         repeated = ids > least[place]
         ends = np.cumsum([len(x) for x in hashes])
@@ -101,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50, id_column: str =
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         data, words, found, ids = windows(table)
         hashes, least, place = _distinct(found.hashes, ids)
-        edges, elsewhere = _range_edges(hashes, blocks), np.zeros(len(hashes), bool)
+        edges, elsewhere = range_edges(hashes, blocks), np.zeros(len(hashes), bool)
         for i, bits in zip(answers["hash_range"].to_pylist(), answers["repeated"].to_pylist(), strict=True):
             n = edges[i + 1] - edges[i]
             elsewhere[edges[i]:edges[i + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=n)
