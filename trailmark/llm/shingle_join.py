@@ -183,10 +183,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_column:
         "shingle", "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("group"), F.coalesce("part", F.lit(0)).alias("part"))
     mixed = at.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     at = at.join(mixed.select("shingle"), "shingle", "left_semi").checkpoint()
-    parts = at.groupBy("shingle", "group", "part").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    crossing = at.select("shingle", "doc_id", "n_shingles", F.col("group").alias("own")).join(parts, "shingle").where(
-        f"own > group and 100 * n_shingles >= {percent} * least and 100 * most >= {percent} * n_shingles").select(
-        "doc_id", "group", "part").distinct()
+    # First which groups a document meets at all, then the parts of those groups: a large group has many.
+    fits = f"100 * n_shingles >= {percent} * least and 100 * most >= {percent} * n_shingles"
+    span = (F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    met = at.select("shingle", "doc_id", "n_shingles", F.col("group").alias("own")).join(
+        at.groupBy("shingle", "group").agg(*span), "shingle").where(f"own > group and {fits}").select(
+        "doc_id", "n_shingles", "group").distinct()
+    crossing = met.join(at.groupBy("group", "part").agg(*span), "group").where(fits).select("doc_id", "group", "part")
     members = at.select("group", "part", "doc_id").distinct()
     links = links.union(open_groups(crossing, members, bodies, words, percent))
 
