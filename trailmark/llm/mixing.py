@@ -100,7 +100,7 @@ def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_co
 
     # Documents are ranked in small chunks of their source, and a chunk starts where those before it end.
     columns = [F.col(c) for c in docs.columns if c not in ("mix_block", "mix_position")]
-    dealt = docs.select(F.struct(*columns).alias("row"), key.alias("source_key")).join(F.broadcast(plans), "source_key")
+    dealt = docs.select(F.struct(*columns).alias("row"), key.alias("source_key")).join(F.broadcast(plans.select("source_key", "chunks")), "source_key")
     own_id = F.col(f"row.{id_column}")
     dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64(own_id), F.col("chunks")))
     chunk_key = ["source_key", "chunk"]
@@ -111,7 +111,7 @@ def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_co
     ranked = dealt.withColumn("within", within).join(
         chunks, (F.col("source_key") == F.col("before_key")) & (F.col("chunk") == F.col("before_chunk")))
     placed = ranked.withColumn("rank", F.col("before") + F.col("within")).withColumn(
-        "mix_block", F.floor(F.col("rank") / block_docs)).withColumn(
+        "mix_block", F.floor(F.col("rank") / block_docs)).join(F.broadcast(plans.select("source_key", "phases")), "source_key").withColumn(
         "phase", F.expr("filter(phases, p -> mix_block >= p.first and mix_block < p.end)[0]"))
     slot = F.expr(f"phase.slot + (mix_block - phase.first) div phase.quota * {CYCLE}"
                   " + phase.slots[int((mix_block - phase.first) % phase.quota)]")
