@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.operators.dedup import assert_unique
 from trailmark.plans import attribution as A
 from trailmark.plans import metrics as M
 from trailmark.plans import dashboard as DB
@@ -65,9 +64,7 @@ def _publish_typed(spark: SparkSession, name: str, staged: DataFrame, quarantine
     catalog = Catalog.for_run(spark, f"typed-{name}")
     if quarantine is not None:
         catalog.write_version(quarantine(staged), "quarantine", quarantine_table)
-    written = catalog.write_version(clean(staged), "typed", name)
-    assert_unique(written, [key], f"typed {name}")
-    return written
+    return catalog.publish(clean(staged), "typed", name, key)
 
 
 def clean_actions(spark: SparkSession, folder: str) -> DataFrame:

@@ -197,8 +197,8 @@ def conversion_delay_quantiles_approx(attributed: DataFrame, accuracy: int = 10_
                 F.col("conversion_seconds").cast("bigint").alias("conversion_seconds"))
 
 
-def distinct_sessions_daily_approx(actions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sessions per day and country (HyperLogLog++)."""
+def distinct_sessions_daily_approx(actions: DataFrame) -> DataFrame:
+    """Distinct sessions per day and country, counted exactly: a sketch errs by one even in small groups."""
     return (actions.where(F.col("created_at").isNotNull() & F.col("session_id").isNotNull())
             .groupBy(day_start(F.col("created_at")).alias("date"), "country_name")
-            .agg(F.approx_count_distinct("session_id", rsd).alias("sessions")))
+            .agg(F.count_distinct("session_id").alias("sessions")))

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.operators.dedup import assert_unique, latest_per_key
 from trailmark.plans import typed as TY
 from trailmark.plans.attribution import build_attributed
 from trailmark.schemas import ACTION_FIELDS, PAGE_FIELDS, SIGNUP_FIELDS
@@ -66,17 +65,13 @@ def publish_typed(catalog: Catalog, actions: DataFrame, signups: DataFrame,
     for table, df, key in (("actions", TY.clean_actions(actions), "id"),
                            ("signups", TY.clean_signups(signups), "id"),
                            ("page_categories", TY.clean_page_map(pages), "page_category")):
-        written = catalog.write_version(df, "typed", table)
-        assert_unique(written, [key], f"typed {table}")
-        out.append(written)
+        out.append(catalog.publish(df, "typed", table, key))
     return out[0], out[1], out[2]
 
 
 def publish_attributed(catalog: Catalog, actions: DataFrame, signups: DataFrame,
                        pages: DataFrame) -> DataFrame:
-    written = catalog.write_version(build_attributed(actions, signups, pages), "analytics", "attributed")
-    assert_unique(written, ["conversion_id"], "attributed table")
-    return written
+    return catalog.publish(build_attributed(actions, signups, pages), "analytics", "attributed", "conversion_id")
 
 
 def run_full_load(lines: DataFrame, pages: DataFrame, catalog: Catalog) -> DataFrame:
@@ -99,59 +94,30 @@ def run_full_load(lines: DataFrame, pages: DataFrame, catalog: Catalog) -> DataF
 
 # ---------------------------------------------------------------- upserts
 
-def merge_actions(existing: DataFrame, new_staged: DataFrame) -> DataFrame:
-    """Typed actions after merging newer staged rows (equal to a rebuild).
-
-    New rows are typed and deduplicated with all tie rules first; against the
-    existing table only created_at and load time decide, because a newer load
-    always has the later load time.
-    """
-    fresh = TY.clean_actions(new_staged)
-    both = existing.select(*TY.TYPED_ACTION_COLUMNS).unionByName(fresh)
-    return latest_per_key(both, ["id"], [F.col("created_at"), F.col("batched_at")]) \
-        .select(*TY.TYPED_ACTION_COLUMNS)
-
-
-def merge_signups(existing: DataFrame, new_staged: DataFrame) -> DataFrame:
-    fresh = TY.clean_signups(new_staged)
-    both = existing.select(*TY.TYPED_SIGNUP_COLUMNS).unionByName(fresh)
-    return latest_per_key(both, ["id"], [F.col("batched_at")]).select(*TY.TYPED_SIGNUP_COLUMNS)
-
-
-def merge_pages(existing: DataFrame, new_staged: DataFrame) -> DataFrame:
-    fresh = TY.clean_page_map(new_staged)
-    both = existing.select(*PAGE_FIELDS, "batched_at").unionByName(fresh)
-    return latest_per_key(both, ["page_category"], [F.col("batched_at")]).select(*PAGE_FIELDS, "batched_at")
-
-
-_MERGE = {"actions": (merge_actions, TY.clean_actions, "id"),
-          "signups": (merge_signups, TY.clean_signups, "id"),
-          "page_categories": (merge_pages, TY.clean_page_map, "page_category")}
+_MERGE = {"actions": (TY.typed_action_rows, TY.latest_actions, "id", TY.TYPED_ACTION_COLUMNS),
+          "signups": (TY.typed_signup_rows, TY.dedup_signups, "id", TY.TYPED_SIGNUP_COLUMNS),
+          "page_categories": (TY.typed_page_rows, TY.dedup_pages, "page_category", (*PAGE_FIELDS, "batched_at"))}
 
 
 def upsert(catalog: Catalog, table: str, staged: DataFrame) -> DataFrame:
-    """Merge the staged rows newer than the typed table's latest load; new version.
+    """Merge staged rows into the typed table and publish the result as its new version.
 
-    Re-running with the same staged rows changes nothing: rows at or below the
-    table's latest load time are not taken again.
+    Every given row takes part, under the same order that picks a row per key in
+    a rebuild.  So a load may arrive in parts and in any order, and rows given
+    twice change nothing.
     """
-    merge, clean, key = _MERGE[table]
-    existing = catalog.read("typed", table)
-    if existing is None:
-        result = clean(staged)
-    else:
-        newer = TY.rows_since_last_load(staged, TY.latest_load(existing))
-        result = merge(existing, newer)
-    written = catalog.write_version(result, "typed", table)
-    assert_unique(written, [key], f"typed {table}")
-    return written
+    typed_rows, latest, key, columns = _MERGE[table]
+    rows, existing = typed_rows(staged), catalog.read("typed", table)
+    if existing is not None:
+        rows = rows.unionByName(existing, allowMissingColumns=True)
+    return catalog.publish(latest(rows), "typed", table, key).select(*columns)
 
 
 def upsert_at_cutoff(catalog: Catalog, table: str, staged: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Typed table built from loads up to ``cutoff``, then the later loads merged in."""
     before = staged.where(F.col("batched_at") <= F.lit(cutoff).cast("timestamp_ntz"))
     upsert(catalog, table, before)
-    return upsert(catalog, table, staged)
+    return upsert(catalog, table, TY.rows_since_last_load(staged, cutoff))
 
 
 def midpoint_load(staged: DataFrame) -> dt.datetime:

@@ -91,8 +91,12 @@ TYPED_ACTION_COLUMNS = ("id", "session_id", "country_name", "is_mobile", "ui_ele
 
 def dedup_actions(rows: DataFrame) -> DataFrame:
     """One row per id: latest created_at, then latest load, then greatest staged texts."""
-    best = latest_per_key(rows, ["id"], [F.col(c) for c in _ACTION_ORDER])
-    return best.select(*TYPED_ACTION_COLUMNS)
+    return latest_actions(rows).select(*TYPED_ACTION_COLUMNS)
+
+
+def latest_actions(rows: DataFrame) -> DataFrame:
+    """As :func:`dedup_actions`, with the staged texts that later merges need to break ties."""
+    return latest_per_key(rows, ["id"], [F.col(c) for c in _ACTION_ORDER])
 
 
 def clean_actions(staged: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trailmark.operators.dedup import assert_unique
 from trailmark.schemas import TYPED_ACTIONS, TYPED_PAGES, TYPED_SIGNUPS
 from trailmark.session import shared_root
 
@@ -93,18 +94,53 @@ class Catalog:
         v = self.versions(layer, table)
         return f"{self.table_path(layer, table)}/{v[-1]}" if v else None
 
-    def read(self, layer: str, table: str) -> DataFrame | None:
-        path = self.latest_path(layer, table)
+    def read(self, layer: str, table: str, version: str | None = None) -> DataFrame | None:
+        """The newest version of a table, or a given one; None if there is none."""
+        path = f"{self.table_path(layer, table)}/{version}" if version else self.latest_path(layer, table)
         return self.spark.read.parquet(path) if path else None
 
-    def write_version(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Write ``df`` as the next version of the table and return it read back."""
+    def record_inputs(self, table: str, inputs: tuple[str, ...]) -> None:
+        """Note which newest typed versions an analytics table was just built from.
+
+        A later run finds out what changed from this record.  A run that stops
+        before it is written is simply repeated from the record before.
+        """
+        row = {name: self.versions("typed", name)[-1] for name in inputs}
+        schema = ", ".join(f"{name} string" for name in inputs)
+        self.write_version(self.spark.createDataFrame([tuple(row.values())], schema), "analytics", f"{table}_inputs")
+
+    def recorded_inputs(self, table: str) -> dict[str, DataFrame]:
+        """The typed tables that an analytics table was last built from; empty without a record."""
+        record = self.read("analytics", f"{table}_inputs")
+        return {} if record is None else {t: self.read("typed", t, v) for t, v in record.first().asDict().items()}
+
+    def _next_path(self, layer: str, table: str) -> str:
         base = self.table_path(layer, table)
         taken = [int(d[1:]) for d in list_dirs(self.spark, base) if d[1:].isdigit()]
-        path = f"{base}/v{(max(taken) + 1 if taken else 1):06d}"
+        return f"{base}/v{(max(taken) + 1 if taken else 1):06d}"
+
+    def write_version(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Write ``df`` as the next version of the table and return it read back."""
+        path = self._next_path(layer, table)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def publish(self, df: DataFrame, layer: str, table: str, key: str) -> DataFrame:
+        """Write ``df`` as the next version once its key is known to be unique, and return it read back.
+
+        The rows are first written to a folder that readers ignore.  If the
+        check fails, it raises and the newest version stays what it was.
+        """
+        base = self.table_path(layer, table)
+        pending = f"{base}/_pending-{uuid.uuid4().hex}"
+        df.write.parquet(pending)
+        assert_unique(self.spark.read.parquet(pending), [key], f"{layer} {table}")
+        path = self._next_path(layer, table)
+        fs, source = _fs(self.spark, pending)
+        if not fs.rename(source, _fs(self.spark, path)[1]):
+            raise OSError(f"could not publish {path}")
+        return self.spark.read.parquet(path)
+
     def append(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Append ``df`` to a Parquet dataset (one folder, files added per write)."""
         path = f"{self.table_path(layer, table)}/data"
