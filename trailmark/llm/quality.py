@@ -5,7 +5,7 @@ from positives and unlabelled documents.  The share of good ones among the unlab
 is estimated first, from how densely each kind fills the top scores of a rough model.  Then the
 non-negative unbiased risk is minimised: errors on unlabelled text, less what its good part must cost.
 
-A text is described by how often each of 2,048 groups of byte triples occurs in all of it, and by how
+A text is described by how often each of 1,024 groups of byte triples occurs in all of it, and by how
 much it repeats itself.
 """
 
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from trailmark.llm.hashing import slices, split_words, text_bytes
 from trailmark.llm.sampling import about
 
-GROUPS = 2048
+GROUPS = 1024
 #: Bounds of training: labelled and unlabelled documents.
-SAMPLE = 4000
+SAMPLE = 2000
 #: The score from which a document counts as good.
 GOOD = 0.7
 _SCALE = 10.0
@@ -37,7 +37,7 @@ def _groups(data: np.ndarray) -> np.ndarray:
     """Group of the byte triple that begins at each byte; spaces follow the end."""
     code = np.full(len(data) + 2, 32, np.uint32)
     code[:-2] = data
-    return ((code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77) + code[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(21)).astype(np.intp)
+    return ((code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77) + code[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(22)).astype(np.intp)
 
 
 def describe(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -79,20 +79,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _centred(x: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Scaled features less those of the typical text, in single precision, and a column of ones."""
+    out = np.ones((len(x), FEATURES + 1), np.float32)
+    np.multiply(x[:, -1:], -typical, out=out[:, :-1])
+    out[:, :-1] += x
+    out[:, :-1] *= _SCALE
+    return out
+
+
 def _descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, steps: int = 400) -> QualityModel:
     """Adam over all examples.  Without a prior: tell good from mixed; with one: the non-negative risk."""
     weights = np.zeros(FEATURES + 1)
-    typical = mixed.mean(0) / mixed[:, -1].mean()
+    typical = (mixed.mean(0) / mixed[:, -1].mean()).astype(mixed.dtype)
     # Less the typical text of its weight: a text that says little then counts as a typical one.
-    good, mixed = (np.column_stack([(x - x[:, -1:] * typical) * _SCALE, np.ones(len(x))]) for x in (good, mixed))
+    good, mixed = (_centred(x, typical) for x in (good, mixed))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        a, b = _sigmoid(good @ weights), _sigmoid(mixed @ weights)
+        now = weights.astype(np.float32)
+        on_good, on_mixed = good @ now, mixed @ now
+        a, b = _sigmoid(on_good), _sigmoid(on_mixed)
         if prior is None:
             slope = good.T @ (a - 1) / len(good) + mixed.T @ b / len(mixed)
         else:
             # Logistic losses: in all, the risk is convex where it isn't held at zero.
-            bad_risk = np.log1p(np.exp(np.clip(mixed @ weights, -30, 30))).mean() - prior * np.log1p(np.exp(np.clip(good @ weights, -30, 30))).mean()
+            bad_risk = np.log1p(np.exp(np.clip(on_mixed, -30, 30))).mean() - prior * np.log1p(np.exp(np.clip(on_good, -30, 30))).mean()
             bad_slope = mixed.T @ b / len(mixed) - prior * (good.T @ a) / len(good)
             # Below zero the model has begun to learn single documents by heart: step back from that.
             slope = prior * (good.T @ (a - 1)) / len(good) + bad_slope if bad_risk >= 0 else -bad_slope
@@ -155,13 +166,13 @@ def _described(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     table = rows.select("key", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("label").cast("int"), F.lit(-1)).alias("label")
                         ).mapInArrow(features, "key long, label int, x binary").toArrow().sort_by("key")
-    x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(-1, FEATURES).astype(float)
-    return x, table["label"].to_numpy()
+    data = table["x"].combine_chunks().buffers()[2] if table.num_rows else b""
+    return np.frombuffer(data, np.float32).reshape(-1, FEATURES)[:table.num_rows], table["label"].to_numpy()
 
 
 def train_quality(labelled: DataFrame, unlabelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   label_column: str = "quality", sample: int = SAMPLE) -> QualityModel:
-    """A model from documents labelled 1 (good) or 0, and others.  At most 5,000 of each are read by default.
+    """A model from documents labelled 1 (good) or 0, and others.  At most 2,500 of each are read by default.
 
     Only the good ones shape the model.  Those labelled 0, if any, help to turn its output into a chance.
     Without good documents every score is the same.
