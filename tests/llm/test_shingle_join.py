@@ -3,6 +3,7 @@
 import random
 import re
 
+from trailmark.llm import shingle_join
 from trailmark.llm.components import connected
 from trailmark.llm.shingle_join import join_similar, keep_one_of_each
 
@@ -68,6 +69,19 @@ def test_equals_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {component for _, component in want.values()}
 
 
+def test_many_small_groups_share_frequent_shingles(spark, monkeypatch):
+    """Groups beyond the bounds of a part, and texts put together from the same few lines."""
+    monkeypatch.setattr(shingle_join, "GROUP_MEMBERS", 3)
+    monkeypatch.setattr(shingle_join, "GROUP_QUERIES", 4)
+    rng = random.Random(6)
+    lines = [" ".join(f"w{rng.randint(0, 400)}" for _ in range(12)) for _ in range(9)]
+    texts = [" ".join(rng.sample(lines, rng.randint(4, 8))) + f" end{rng.randint(0, 9)}" for _ in range(70)]
+    texts += [" ".join(lines) + f" copy{i}" for i in range(12)]
+    rows = list(enumerate(texts))
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, 3, 80)
+
+
 def test_null_ids_repeated_ids_and_empty_table(spark):
     a, b = "one two three four five", "six seven eight nine ten"
     docs = spark.createDataFrame([(5, a), (5, b), (7, a), (8, b), (None, a), (9, None)], "doc_id long, text string")

@@ -7,11 +7,13 @@
 2. **Collapse.** Documents with one and the same set are linked; one of them stands for all.
 3. **Groups.** Documents that share a rare shingle are compared with the first of them.  The links found
    put similar documents into groups.
-4. **Token-group matrix.** A document may still link with members of another group.  Each group, in
-   parts of bounded size, stores the union of its members' shingles.  What a document shares with that union bounds
-   what it shares with any member, so only groups that reach the threshold are opened.
+4. **Token-group matrix.** A document may still link with members of another group.  Where many small groups
+   share a shingle, they are bundled into groups of bounded size; large ones are cut into parts.  Each stores the union of its
+   members' shingles.  What a document shares with that union bounds what it shares with any member, so only
+   groups that reach the threshold are opened.
 
-A group of thousands of near copies is thus compared with one document each, not in pairs.
+A group of thousands of near copies is thus compared with one document each, not in pairs, and hundreds of
+small groups around one frequent shingle are met as a few bundles.
 """
 
 from __future__ import annotations
@@ -110,11 +112,18 @@ def candidates(texts: DataFrame, words: int, percent: int, block_bytes: int = BL
         choose, "doc_id long, n_shingles long, mark_a long, mark_b long, rare array<long>, text string")
 
 
+def _find(roots: dict[int, int], label: int) -> int:
+    while roots.setdefault(label, label) != label:
+        roots[label] = label = roots[roots[label]]
+    return label
+
+
 def open_groups(queries: DataFrame, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between documents and groups: at most one for each ``doc_id, group, part`` of the queries.
+    """Links ``a, b`` between documents and members of groups, without those that join what is joined already.
 
-    ``members`` (``group, part, doc_id``) says who is in a group's part.  A part is opened for a document
-    only if the union of its members' shingles holds enough of the document's.
+    Both tables hold ``group, part, doc_id, label``: who asks, and who is in a group's part.  Documents of one
+    label are known to be connected.  A part is opened for a document only if the union of its members'
+    shingles holds enough of the document's.
     """
     busy = queries.groupBy("group", "part").agg(F.ceil(F.count(F.lit(1)) / GROUP_QUERIES).alias("lanes"))
     lanes = busy.select("group", "part", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
@@ -124,27 +133,32 @@ def open_groups(queries: DataFrame, members: DataFrame, texts: DataFrame, words:
     def link(own: pa.Table, held: pa.Table) -> pa.Table:
         out = []
         if own.num_rows and held.num_rows:
-            sets = []
-            for column in (own["text"], held["held_text"]):
-                hashes, rows = _shingle_sets(column, words)
-                sets.append(np.split(hashes, _row_edges(rows, len(column))[1:-1]))
-            union = np.unique(np.concatenate(sets[1]))
-            ids = held["held_doc_id"].to_pylist()
-            for doc_id, x in zip(own["doc_id"].to_pylist(), sets[0], strict=True):
-                bound = int((union[np.minimum(np.searchsorted(union, x), len(union) - 1)] == x).sum())
-                if 100 * bound < percent * len(x):
+            asked, rows = _shingle_sets(own["text"], words)
+            hashes, holder = _shingle_sets(held["held_text"], words)
+            union, place = np.unique(hashes, return_inverse=True)
+            sizes = np.bincount(holder, minlength=held.num_rows)
+            ids, labels = held["held_doc_id"].to_pylist(), held["held_label"].to_numpy()
+            roots: dict[int, int] = {}
+            sets = np.split(asked, _row_edges(rows, own.num_rows)[1:-1])
+            for doc_id, label, x in zip(own["doc_id"].to_pylist(), own["label"].to_pylist(), sets, strict=True):
+                at = np.minimum(np.searchsorted(union, x), len(union) - 1)
+                at = at[union[at] == x]
+                if 100 * len(at) < percent * len(x):
                     continue
-                for other, y in zip(ids, sets[1], strict=True):
-                    if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                        both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                        if 100 * both >= percent * (len(x) + len(y) - both):
-                            out.append((doc_id, other))
-                            break
+                shared = np.zeros(len(union), bool)
+                shared[at] = True
+                both = np.bincount(holder[shared[place]], minlength=len(sizes))
+                linked = np.flatnonzero(100 * both >= percent * (len(x) + sizes - both))
+                for other, i in zip(*np.unique(labels[linked], return_index=True), strict=True):
+                    one, two = _find(roots, label), _find(roots, int(other))
+                    if one != two:
+                        roots[one] = two
+                        out.append((doc_id, ids[linked[i]]))
         return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
-    own = asking.join(texts, "doc_id").select(*keys, "doc_id", "text")
+    own = asking.join(texts, "doc_id").select(*keys, "doc_id", "label", "text")
     held = members.join(lanes, ["group", "part"]).join(texts, "doc_id").select(
-        *(F.col(c).alias(f"held_{c}") for c in (*keys, "doc_id", "text")))
+        *(F.col(c).alias(f"held_{c}") for c in (*keys, "doc_id", "label", "text")))
     return own.groupBy(keys).cogroup(held.groupBy([f"held_{k}" for k in keys])).applyInArrow(link, "a long, b long")
 
 
@@ -171,26 +185,35 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_column:
     rare = first.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
     held = rare.groupBy("shingle").agg(F.min("doc_id").alias("group"), F.max("doc_id").alias("last")).where("group < last")
     shared = rare.join(held.select("shingle", "group"), "shingle").checkpoint()
-    stars = shared.where("doc_id <> group").select("doc_id", "group").distinct().withColumn("part", F.lit(0))
-    heads = stars.select("group", "part").distinct().withColumn("doc_id", F.col("group"))
+    stars = shared.where("doc_id <> group").select("doc_id", "group").distinct().withColumns(
+        {"part": F.lit(0), "label": F.col("doc_id")})
+    heads = stars.select("group", "part").distinct().withColumns({"doc_id": F.col("group"), "label": F.col("group")})
     links = open_groups(stars, heads, bodies, words, percent).checkpoint()
 
     labels = connected(links)
-    counts = labels.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / GROUP_MEMBERS).alias("parts"))
-    placed = labels.join(counts, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("group"), F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"))
-    at = shared.select("shingle", "doc_id", "n_shingles").join(placed, "doc_id", "left").select(
-        "shingle", "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("group"), F.coalesce("part", F.lit(0)).alias("part"))
-    mixed = at.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    at = at.join(mixed.select("shingle"), "shingle", "left_semi").checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    known = labels.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("label"), "size")
+    at = shared.select("shingle", "doc_id", "n_shingles").join(known, "doc_id", "left").withColumns(
+        {"label": F.coalesce("label", "doc_id"), "size": F.coalesce("size", F.lit(1))})
+    # Shingles that lead from one group to another.  Where many small groups share one, they are bundled.
+    small = F.col("size") <= GROUP_MEMBERS
+    mixed = at.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                      F.count_if(small).alias("in_small")).where("low < high")
+    bundled = small & (F.col("in_small") > GROUP_MEMBERS)
+    bundle = F.pmod(F.xxhash64("label"), F.ceil(F.greatest("in_small", F.lit(1)) / GROUP_MEMBERS))
+    at = at.join(mixed.select("shingle", "in_small"), "shingle").select(
+        "shingle", "doc_id", "n_shingles", "label", bundled.alias("bundled"),
+        F.when(bundled, F.concat_ws("/", F.lit("mixed"), "shingle", bundle)).otherwise(F.concat_ws("/", F.lit("group"), "label")).alias("group"),
+        F.when(bundled, 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_MEMBERS))).alias("part")).checkpoint()
     # First which groups a document meets at all, then the parts of those groups: a large group has many.
+    # Of two groups the later name asks, so bundles ask large groups; only bundles are asked by their own members.
     fits = f"100 * n_shingles >= {percent} * least and 100 * most >= {percent} * n_shingles"
     span = (F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    met = at.select("shingle", "doc_id", "n_shingles", F.col("group").alias("own")).join(
-        at.groupBy("shingle", "group").agg(*span), "shingle").where(f"own > group and {fits}").select(
-        "doc_id", "n_shingles", "group").distinct()
-    crossing = met.join(at.groupBy("group", "part").agg(*span), "group").where(fits).select("doc_id", "group", "part")
-    members = at.select("group", "part", "doc_id").distinct()
+    met = at.select("shingle", "doc_id", "n_shingles", "label", "bundled", F.col("group").alias("own")).join(
+        at.groupBy("shingle", "group").agg(*span), "shingle").where(f"(own > group or own = group and bundled) and {fits}").select(
+        "doc_id", "n_shingles", "label", "group").distinct()
+    crossing = met.join(at.groupBy("group", "part").agg(*span), "group").where(fits).select("doc_id", "label", "group", "part")
+    members = at.select("group", "part", "doc_id", "label").distinct()
     links = links.union(open_groups(crossing, members, bodies, words, percent))
 
     labels = connected(links.union(_versions(usable, groups, marks)))
