@@ -18,6 +18,7 @@ from trailmark.plans import metrics as M
 from trailmark.plans import dashboard as DB
 from trailmark.plans import incremental as INC
 from trailmark.plans import nearest as N
+from trailmark.plans import paths as PA
 from trailmark.plans import pipeline as P
 from trailmark.plans import statistics as ST
 from trailmark.sources.catalog import Catalog
@@ -155,6 +156,19 @@ def signup_attribution_daily(spark: SparkSession, folder: str) -> DataFrame:
     return M.signup_attribution_daily(signups, A.build_attributed(actions, signups, pages))
 
 
+conversion_path_length = _mart(PA.conversion_path_length)
+
+
+def touchpoint_credit(spark: SparkSession, folder: str) -> DataFrame:
+    actions, signups, pages = _typed(spark, folder)
+    return PA.touchpoint_credit(actions, signups, A.build_attributed(actions, signups, pages))
+
+
+def chance_match_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    actions, signups, _ = _typed(spark, folder)
+    return PA.chance_match_baseline(actions, signups)
+
+
 def distinct_sessions_daily_approx(spark: SparkSession, folder: str) -> DataFrame:
     return M.distinct_sessions_daily_approx(TY.clean_actions(_staged(spark, folder).actions))
 
