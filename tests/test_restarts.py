@@ -78,3 +78,18 @@ def test_line_feed_after_a_number_or_time_is_quarantined(spark):
     good = action(1, 10, 0)
     bad = [("7\n", *good[1:]), (*good[:5], good[5] + "\n", *good[6:])]
     assert [r.reason for r in TY.quarantine_actions(spark.createDataFrame([good, *bad], ACTIONS)).collect()] == ["id", "created_at"]
+
+
+def test_refresh_recomputes_only_what_a_load_changes(spark, catalog):
+    pages = spark.createDataFrame([("home", "01", DAY[0])], PAGES)
+    countries = ["AA", "BB", "CC", "DD"]
+    old = [action(i, i % 60, 0, countries[i % 4]) for i in range(80)]
+    signups = [signup(60 * i, countries[i], 0) for i in range(4)]
+    INC.refresh(catalog, spark.createDataFrame(old, ACTIONS), spark.createDataFrame(signups, SIGNUPS), pages)
+    # A repeated row, an action that moves to another country, and a signup that comes before one of the others.
+    actions = spark.createDataFrame([*old, action(5, 5, 1, "BB"), action(8, 8, 1, "BB")], ACTIONS)
+    signups = spark.createDataFrame([*signups, signup(-600, "CC", 1)], SIGNUPS)
+    got = INC.refresh(catalog, actions, signups, pages)
+    assert rows_of(got) == full(spark, actions, signups, pages)
+    built = [r["count"] for r in got.groupBy("batched_at").count().orderBy("batched_at").collect()]
+    assert len(built) == 2 and built[0] >= 20  # no action of DD is touched

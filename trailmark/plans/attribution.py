@@ -177,29 +177,19 @@ def session_counters(actions: DataFrame, signups: DataFrame, split: int = 1) ->
                     "conversions_by_session")
 
 
-ATTRIBUTED_COLUMNS = (
-    "conversion_id", "session_id", "session_action_counter", "last_action_by_session_count",
-    "is_last_action_by_session", "conversions_by_session", "conversion_country", "is_mobile",
-    "ui_element", "created_at", "measurement_category", "page_category", "broker_id",
-    "conversion_mapped_count", "is_several_conversion", "broker_timestamp",
-    "broker_country_residency", "broker_ip_country", "important_score",
-    "important_score_bucket", "conversion_seconds", "is_converted", "batched_at")
+def first_matches(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
+    """Each action's first qualifying signup, with just what winner pick and session numbering need."""
+    return first_match(actions.select("id", "session_id", "country_name", "created_at"), signups, split).drop("country_name")
 
 
-def build_attributed(actions: DataFrame, signups: DataFrame, pages: DataFrame,
-                     split: int = 1) -> DataFrame:
-    """The wide attributed table: one row per typed action.
+def attributed_rows(winners: DataFrame, actions: DataFrame, pages: DataFrame) -> DataFrame:
+    """The wide rows of picked winners, which must hold whole sessions.
 
-    ``actions``, ``signups`` and ``pages`` are typed tables (clean_* jobs).
-    ``batched_at`` is the time of this build.  The first matches and the
-    winner pick are each read by several branches of the next step, so they
-    are checkpointed (to the shared checkpoint folder) instead of recomputed.
+    The actions' own columns, long element texts among them, join here for the first time.
     """
-    acts = actions.drop("batched_at").join(page_lookup(pages), "measurement_category", "left")
-    first = first_match(acts, signups, split).checkpoint()
-    w = pick_winners(first).checkpoint()
-    c = with_session_counters(w)
-    return c.select(
+    own = actions.select("id", "country_name", "is_mobile", "ui_element", "measurement_category").join(
+        page_lookup(pages), "measurement_category", "left")
+    return with_session_counters(winners).join(own, "id").select(
         F.col("id").alias("conversion_id"), "session_id", "session_action_counter",
         "last_action_by_session_count", "is_last_action_by_session", "conversions_by_session",
         F.col("country_name").alias("conversion_country"), "is_mobile", "ui_element", "created_at",
@@ -211,6 +201,19 @@ def build_attributed(actions: DataFrame, signups: DataFrame, pages: DataFrame,
         F.current_timestamp().alias("batched_at"))
 
 
+def build_attributed(actions: DataFrame, signups: DataFrame, pages: DataFrame,
+                     split: int = 1) -> DataFrame:
+    """The wide attributed table: one row per typed action.
+
+    ``actions``, ``signups`` and ``pages`` are typed tables (clean_* jobs).
+    ``batched_at`` is the time of this build.  The first matches and the
+    winner pick are each read by several branches of the next step, so they
+    are checkpointed (to the shared checkpoint folder) instead of recomputed.
+    """
+    first = first_matches(actions, signups, split).checkpoint()
+    return attributed_rows(pick_winners(first).checkpoint(), actions, pages)
+
+
 def shared_signup_actions(attributed: DataFrame) -> DataFrame:
     """Actions tied at the smallest gap to one signup (still sharing it)."""
     return (attributed.where(F.col("conversion_mapped_count") > 1)

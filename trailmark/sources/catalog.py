@@ -100,19 +100,25 @@ class Catalog:
         return self.spark.read.parquet(path) if path else None
 
     def record_inputs(self, table: str, inputs: tuple[str, ...]) -> None:
-        """Note which newest typed versions an analytics table was just built from.
+        """Note which newest versions belong to the state that an analytics table was just brought to.
 
-        A later run finds out what changed from this record.  A run that stops
-        before it is written is simply repeated from the record before.
+        ``inputs`` are typed tables or tables of the analytics layer.  A later run
+        finds out what changed from this record.  A run that stops before it is
+        written is simply repeated from the record before.
         """
-        row = {name: self.versions("typed", name)[-1] for name in inputs}
+        row = tuple(self.versions(self._layer_of(name), name)[-1] for name in inputs)
         schema = ", ".join(f"{name} string" for name in inputs)
-        self.write_version(self.spark.createDataFrame([tuple(row.values())], schema), "analytics", f"{table}_inputs")
+        self.write_version(self.spark.createDataFrame([row], schema), "analytics", f"{table}_inputs")
 
     def recorded_inputs(self, table: str) -> dict[str, DataFrame]:
-        """The typed tables that an analytics table was last built from; empty without a record."""
+        """The tables as last recorded for an analytics table; empty without a record."""
         record = self.read("analytics", f"{table}_inputs")
-        return {} if record is None else {t: self.read("typed", t, v) for t, v in record.first().asDict().items()}
+        return {} if record is None else {
+            t: self.read(self._layer_of(t), t, v) for t, v in record.first().asDict().items()}
+
+    @staticmethod
+    def _layer_of(table: str) -> str:
+        return "typed" if table in TYPED_TABLES else "analytics"
 
     def _next_path(self, layer: str, table: str) -> str:
         base = self.table_path(layer, table)
