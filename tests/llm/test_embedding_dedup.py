@@ -45,3 +45,16 @@ def test_odd_vectors_and_copies(spark):
     assert all(got[i] == (0, i, True) for i in range(1, 9)) and got[None] == (0, None, True)
     assert got[9] == (2591, 9, True) and got[10] == got[2599] == got[3000] == (2591, 9, False)
     assert link_similar(table.limit(0)).count() == 0
+
+
+def test_finds_links_in_a_group_of_many_leaves(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.standard_normal(64)
+    group = centre / np.linalg.norm(centre) + rng.standard_normal((6000, 64)) * 0.03
+    vectors = np.concatenate([group, rng.standard_normal((6000, 64))])
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    degree = (units @ units.T >= 0.93).sum(1) - 1
+    got = link_similar(table, leaf_rows=200).toPandas().sort_values("vec_id")
+    assert degree.sum() > 10_000_000 and (got["n_links"] <= degree).all()
+    assert got["n_links"].sum() > 0.99 * degree.sum()

@@ -3,6 +3,9 @@
 Each tree splits the vectors again and again at the median of a random projection.  Vectors close to a
 split go to both sides, so neighbours seldom part; what one tree parts, another keeps together.
 Vectors are compared within leaves only, exactly, and the links of all trees are united.
+
+Splits would cut a group of near copies that is larger than a leaf again and again.  Such groups are found
+first, and each gets a leaf of its own: a ball wide enough to hold everything that its core can link with.
 """
 
 from __future__ import annotations
@@ -50,6 +53,25 @@ def grow_tree(sample: np.ndarray, leaf: float, rng: np.random.Generator, spill:
     return len(leaves) - 1
 
 
+def dense_centres(sample: np.ndarray, fewest: float, least_cosine: float) -> np.ndarray:
+    """Centres such that each sampled vector with so many links in the sample is as close to one as a link."""
+    sample = sample.astype(np.float32)
+    links = np.concatenate([np.zeros(0, int), *((sample[i:i + 1000] @ sample.T >= least_cosine).sum(1) for i in range(0, len(sample), 1000))])
+    left, centres = links >= fewest, []
+    while left.any():
+        own = sample[np.argmax(np.where(left, links, -1))]
+        near = sample @ own >= least_cosine
+        middle = sample[near].mean(0)
+        middle /= np.linalg.norm(middle) + 1e-9
+        # The middle of the links mostly covers more than the vector itself, but must leave no less covered.
+        covered = sample @ middle >= least_cosine
+        if (covered & left).sum() < (near & left).sum():
+            middle, covered = own, near
+        centres.append(middle)
+        left &= ~covered
+    return np.array(centres, float).reshape(-1, sample.shape[1])
+
+
 def leaves_of(tree: Node | int, vectors: np.ndarray, rows: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, int]]:
     """Rows of the vectors and the leaf that they fall in, leaf by leaf."""
     rows = np.arange(len(vectors)) if rows is None else rows
@@ -91,6 +113,7 @@ def link_similar(vectors: DataFrame, least_cosine: float = 0.93, id_column: str
     Vectors with one label link when their cosine, in double precision, is at least the given one.
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest id that links
     lead to.  No link is reported below the threshold; a few above it are missed where every tree parts a pair.
+    A group of near copies larger than a leaf is compared whole, so its work grows with the square of its size.
 
     Equal vectors are compared once and counted as many.  A null label, and a vector that is null, empty or
     zero or holds a null or non-finite number, link with nothing.  A shorter vector counts as if zeros
@@ -108,15 +131,24 @@ def link_similar(vectors: DataFrame, least_cosine: float = 0.93, id_column: str
     seen = own.where(F.pmod(F.xxhash64("first_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample / max(n, 1))) + 1)
     picked = seen.select("vector").limit(2 * sample).toArrow()["vector"]
     fitted = _units(picked) if len(picked) else np.zeros((0, dims))
+    leaf_sample = leaf_rows * len(fitted) / max(n, 1)
+    centres = dense_centres(fitted, max(leaf_sample, _FEWEST_TO_SPLIT) / 2, least_cosine)
+    # What links with a vector of the core is at most twice a link's angle from the centre.
+    reach = 2 * least_cosine ** 2 - 1 - 1e-6 if least_cosine > 0 else -2.0
     rng = np.random.default_rng(11)
-    forest = [grow_tree(fitted, leaf_rows * len(fitted) / max(n, 1), rng) for _ in range(trees)]
+    sparse = fitted[~(fitted @ centres.T >= least_cosine).any(1)]
+    forest = [grow_tree(sparse, leaf_sample, rng) for _ in range(trees)]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             units = _units(batch["vector"])
-            pairs = [(rows, np.full(len(rows), tree << 32 | leaf)) for tree, root in enumerate(forest) for rows, leaf in leaves_of(root, units)]
+            closeness = units @ (centres / np.linalg.norm(centres, axis=1, keepdims=True)).T
+            # A vector of a core meets all its links in the ball and needs no tree.
+            others = np.flatnonzero(~(closeness >= least_cosine).any(1))
+            pairs = [np.nonzero(closeness >= reach)] + [
+                (rows, np.full(len(rows), tree << 32 | leaf)) for tree, root in enumerate(forest, 1) for rows, leaf in leaves_of(root, units, others)]
             at, leaf = (np.concatenate(x) for x in zip(*pairs, strict=True))
             order = np.argsort(at, kind="stable")
             ends = np.searchsorted(at[order], np.arange(len(units) + 1)).astype(np.int32)
@@ -137,20 +169,21 @@ def link_similar(vectors: DataFrame, least_cosine: float = 0.93, id_column: str
         leaf, a, b = (k.as_py() for k in key[1:])
         units, n = _units(table["vector"]), table.num_rows
         ids, copies, block = (table[c].to_numpy() for c in ("first_id", "copies", "block"))
-        one, two = np.nonzero(np.triu(units @ units.T >= least_cosine, 1))
-        if a != b:
-            across = block[one] != block[two]
-            one, two = one[across], two[across]
+        first, second = np.flatnonzero(block == a), np.flatnonzero(block == b)
+        close = units[first] @ units[second].T >= least_cosine
+        one, two = np.nonzero(np.triu(close, 1) if a == b else close)
+        one, two = first[one], second[two]
         root = _roots(n, one, two)
         # A pair that meets in several leaves counts in the first of them.
         leaves = table["leaves"].combine_chunks()
         width = int(np.diff(leaves.offsets.to_numpy()).max())
         held = np.full((n, width), -1)
         held[np.arange(width) < np.diff(leaves.offsets.to_numpy())[:, None]] = leaves.flatten().to_numpy()
+        held = held[:, ((held >= 0) & (held < leaf)).any(0)]
         counted = np.ones(len(one), bool)
-        for i in range(width):
+        for i in range(held.shape[1]):
             mine = held[one, i]
-            for j in range(width):
+            for j in range(held.shape[1]):
                 counted &= ~((mine == held[two, j]) & (mine >= 0) & (mine < leaf))
         one, two = one[counted], two[counted]
         links = np.bincount(one, copies[two], n) + np.bincount(two, copies[one], n)
