@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmark.llm.exact_dedup import keep_first_copies
 from trailmark.llm.jobs import quality_model
-from trailmark.llm.mixing import in_mixed_order
+from trailmark.llm.mixing import laid_out, mix_order
 from trailmark.llm.packing import pack_documents
 from trailmark.llm.quality import keep_good
 from trailmark.llm.shingle_join import keep_one_of_each
@@ -33,11 +33,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return in_mixed_order(docs)
+    return mix_order(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs)
+    return pack_documents(laid_out(docs))
 
 
 STAGES = [

@@ -118,8 +118,15 @@ def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_co
     return placed.select("row.*", "mix_block", (slot * block_docs + F.col("rank") % block_docs).alias("mix_position"))
 
 
+def laid_out(mixed: DataFrame) -> DataFrame:
+    """A table with ``mix_position`` in its order: partition after partition, row after row.
+
+    Files are not read back in the order in which they were written, so what needs the order calls this after reading.
+    """
+    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+
+
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_column: str = "doc_id",
                    source_column: str = "source") -> DataFrame:
-    """The documents themselves, laid out in mixed order: partition after partition, row after row."""
-    mixed = mix_order(docs, weights, id_column, source_column)
-    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*docs.columns)
+    """The documents themselves, laid out in mixed order."""
+    return laid_out(mix_order(docs, weights, id_column, source_column)).select(*docs.columns)
