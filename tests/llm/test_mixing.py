@@ -1,22 +1,27 @@
-"""Mixing: less than one block from the target at any time, and every document once."""
+"""Mixing: less than two documents from the target at any time, and every document once."""
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from trailmark.llm.mixing import CYCLE, cycle_order, in_mixed_order, mix_order, quotas_of
+from trailmark.llm.mixing import in_mixed_order, mix_order
 
 
-def test_a_cycle_keeps_every_source_within_a_block():
-    for weights in ({"a": 1}, {"a": 5, "b": 3, "c": 1.7}, {str(i): 1 + i * i for i in range(40)}, {"a": 1e9, "b": 1}):
-        quotas = quotas_of(weights)
-        assert sum(quotas.values()) == CYCLE and min(quotas.values()) > 0
-        slots = cycle_order(quotas)
-        assert sorted(x for s in slots.values() for x in s) == list(range(CYCLE))
-        for source, own in slots.items():
-            for j, slot in enumerate(own):
-                share = quotas[source] / CYCLE
-                assert j - slot * share < 1 and (slot + 1) * share - (j + 1) < 1
+def test_long_runs_stay_at_the_given_weights(spark):
+    for weights in ({"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1}, {"a": 49} | {str(i): 1 for i in range(49)}, {str(i): 1 + i * i for i in range(40)}):
+        total, names = sum(weights.values()), list(weights)
+        counts = [int(300_000 * w / total) + 1 for w in weights.values()]
+        sources = spark.createDataFrame(list(zip(names, counts, strict=True)), "source string, n long")
+        docs = sources.selectExpr("source", "explode(sequence(1L, n)) as doc_id")
+        got = mix_order(docs, weights).select("source", "mix_position").toPandas().sort_values("mix_position")
+        assert got["mix_position"].is_unique and len(got) == sum(counts)
+        # Up to here no source has run out, so there are no gaps.
+        places = got["mix_position"].to_numpy()[:299_000 - 2 * len(names)]
+        assert (places == np.arange(len(places))).all()
+        for source, weight in weights.items():
+            seen = np.cumsum(got["source"].to_numpy()[:len(places)] == source)
+            assert np.abs(seen - (places + 1) * weight / total).max() < 2
 
 
 def test_mixture_follows_the_weights_and_keeps_all(spark):
@@ -30,7 +35,7 @@ def test_mixture_follows_the_weights_and_keeps_all(spark):
     for end in range(100, 2000, 100):
         seen = Counter(r.source for r in got if r.mix_position < end)
         for source in "abcd":
-            assert abs(seen[source] - end * weights[source] / 10) <= 4 * (1 + end / 4 / CYCLE * 2) + 4
+            assert abs(seen[source] - end * weights[source] / 10) < 2
     ordered = in_mixed_order(docs, weights)
     assert ordered.columns == docs.columns and ordered.count() == len(rows)
 

@@ -1,10 +1,13 @@
 """An order of all documents in which every stretch holds the sources at their target weights.
 
-Each source is cut into blocks.  As in Pfair scheduling, its j-th block may start at (j - 1) / weight and
-must be out by j / weight; of the blocks that may start, the one due first comes next.  No source is then
-ever a whole block ahead of or behind its share.  With weights in whole slots of a cycle the schedule
-repeats, so one short cycle is worked out and every block finds its slot by arithmetic.  When a source
-runs out, the others go on at their weights to each other.
+The sources are the leaves of a Huffman tree over their weights.  At each node, two sequences are merged into
+one: after t documents, the first of them has given its share of t, rounded.  So a document finds its position
+from its rank in its source, by arithmetic along the path to the root, for any number of documents.
+
+A rounding at a node reaches a source in proportion to the source's part of that node.  In a Huffman tree the
+nodes above a source weigh at least 1, 1, 2, 3, 5, ... times as much as it does, so all roundings together
+keep every source less than two documents from its share.  When a source runs out, its positions stay free,
+and the others go on at their weights to each other.
 """
 
 from __future__ import annotations
@@ -17,64 +20,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_DOCS = 64
-CYCLE = 1000
 #: Documents of a source that are ranked together, and the most sources a mixture may have.
 RANKED_DOCS, MOST_SOURCES = 1000, 500
-_PLAN = ("array<struct<source_key:string,phases:array<struct<first:bigint,end:bigint,slot:bigint,quota:bigint,slots:array<int>>>,"
-         "chunks:bigint>>")
-
-
-def cycle_order(quotas: Mapping[str, int]) -> dict[str, list[int]]:
-    """Slots of each source in one cycle as long as the sum of its quotas: earliest deadline first."""
-    length = sum(quotas.values())
-    arrivals: list[list[str]] = [[] for _ in range(length)]
-    for source, quota in sorted(quotas.items()):
-        for j in range(quota):
-            arrivals[j * length // quota].append(source)
-    slots: dict[str, list[int]] = {source: [] for source in quotas}
-    ready: list[tuple[int, str]] = []
-    issued = dict.fromkeys(quotas, 0)
-    for slot, arriving in enumerate(arrivals):
-        for source in arriving:
-            issued[source] += 1
-            heapq.heappush(ready, (-(-issued[source] * length // quotas[source]), source))
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def quotas_of(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Weights as whole slots of a cycle, by largest remainder; each source gets one at least."""
+#: Weights are whole parts of about this sum; products of two such sums fit 64 bits.
+PARTS = 1 << 30
+_PLAN = "array<struct<source_key:string,steps:array<struct<own:bigint,all:bigint,first:int>>,chunks:bigint>>"
+
+
+def paths(weights: Mapping[str, float]) -> dict[str, list[dict]]:
+    """The merges on each source's way to the root: weight of its side, of both, and whether it is the first side."""
     total = sum(weights.values())
-    exact = {s: w / total * (cycle - len(weights)) for s, w in weights.items()}
-    quotas = {s: int(x) + 1 for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for source in by_rest[:cycle - sum(quotas.values())]:
-        quotas[source] += 1
-    return quotas
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float]) -> dict[str, list[dict]]:
-    """Phases of each source: which of its blocks run from which slot on, and their slots in the cycle."""
-    left, done, slot = {s: n for s, n in blocks.items() if n}, dict.fromkeys(blocks, 0), 0
-    phases: dict[str, list[dict]] = {s: [] for s in blocks}
-    while left:
-        quotas = quotas_of({s: weights[s] for s in left})
-        cycles = min(-(-n // quotas[s]) for s, n in left.items())
-        for source, slots in cycle_order(quotas).items():
-            taken = min(left[source], cycles * quotas[source])
-            phases[source].append({"first": done[source], "end": done[source] + taken, "slot": slot,
-                                   "quota": quotas[source], "slots": slots})
-            done[source] += taken
-            left[source] -= taken
-            if not left[source]:
-                del left[source]
-        slot += cycles * CYCLE
-    return phases
+    nodes = [(max(1, round(w / total * PARTS)), i) for i, w in enumerate(weights.values())]
+    steps: dict[int, tuple[int, dict]] = {}
+    heapq.heapify(nodes)
+    for parent in range(len(weights), 2 * len(weights) - 1):
+        sides = heapq.heappop(nodes), heapq.heappop(nodes)
+        both = sides[0][0] + sides[1][0]
+        for first, (own, node) in zip((1, 0), sides, strict=True):
+            steps[node] = parent, {"own": own, "all": both, "first": first}
+        heapq.heappush(nodes, (both, parent))
+    out: dict[str, list[dict]] = {}
+    for node, source in enumerate(weights):
+        out[source] = []
+        while node in steps:
+            node, step = steps[node]
+            out[source].append(step)
+    return out
 
 
 def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_column: str = "doc_id",
               source_column: str = "source", block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """The documents with ``mix_block``, their block's number in its source, and ``mix_position``.
+    """The documents with ``mix_block``, which counts blocks of so many documents in each source, and ``mix_position``.
 
     Sorted by ``mix_position``, every stretch holds the sources at their weights until one runs out.
     Positions are unique, with gaps behind sources that ran out.  Without ``weights``, a source weighs
@@ -94,8 +70,8 @@ def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_co
         shares = {"" if s is None else f"={s}": w for s, w in weights.items()}
     if missing := [s[1:] for s in sizes if shares.get(s, 0) <= 0]:
         raise ValueError(f"no positive weight for the sources {missing}")
-    phases = schedule({s: -(-n // block_docs) for s, n in sizes.items()}, shares)
-    plan = json.dumps([{"source_key": s, "phases": phases[s], "chunks": n // RANKED_DOCS + 1} for s, n in sorted(sizes.items())])
+    steps = paths({s: shares[s] for s in sorted(sizes)})
+    plan = json.dumps([{"source_key": s, "steps": steps[s], "chunks": n // RANKED_DOCS + 1} for s, n in sorted(sizes.items())])
     plans = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(plan), _PLAN)))
 
     # Documents are ranked in small chunks of their source, and a chunk starts where those before it end.
@@ -110,12 +86,11 @@ def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_co
     within = F.expr(f"row_number() over (partition by source_key, chunk order by row.`{id_column}`, xxhash64(row)) - 1")
     ranked = dealt.withColumn("within", within).join(
         chunks, (F.col("source_key") == F.col("before_key")) & (F.col("chunk") == F.col("before_chunk")))
-    placed = ranked.withColumn("rank", F.col("before") + F.col("within")).withColumn(
-        "mix_block", F.floor(F.col("rank") / block_docs)).join(F.broadcast(plans.select("source_key", "phases")), "source_key").withColumn(
-        "phase", F.expr("filter(phases, p -> mix_block >= p.first and mix_block < p.end)[0]"))
-    slot = F.expr(f"phase.slot + (mix_block - phase.first) div phase.quota * {CYCLE}"
-                  " + phase.slots[int((mix_block - phase.first) % phase.quota)]")
-    return placed.select("row.*", "mix_block", (slot * block_docs + F.col("rank") % block_docs).alias("mix_position"))
+    placed = ranked.withColumn("rank", F.col("before") + F.col("within")).join(F.broadcast(plans.select("source_key", "steps")), "source_key")
+    # The merged place of a side's document is (2 at + 1) all / (2 own), rounded down; whole turns apart, so that no product overflows.
+    position = F.expr("aggregate(steps, rank, (at, s) -> (2 * at + 1) div (2 * s.own) * s.all"
+                      " + ((2 * at + 1) % (2 * s.own) * s.all - s.first) div (2 * s.own))")
+    return placed.select("row.*", F.floor(F.col("rank") / block_docs).alias("mix_block"), position.alias("mix_position"))
 
 
 def laid_out(mixed: DataFrame) -> DataFrame:
