@@ -47,3 +47,11 @@ def test_bounds_and_empty_table(spark):
     assert mix_order(docs.limit(0)).count() == 0 and in_mixed_order(docs).count() == 1
     plan = mix_order(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_thousands_of_sources(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('site', id % 3000) as source")
+    got = mix_order(docs).toPandas().sort_values("mix_position")
+    assert len(got) == 30_000 and got["mix_position"].is_unique
+    # All weigh the same, so each has had about half of its ten documents in the middle.
+    assert (got[:15_000].groupby("source").size().reindex(got["source"].unique(), fill_value=0) - 5).abs().max() < 2

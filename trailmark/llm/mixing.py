@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_DOCS = 64
-#: Documents of a source that are ranked together, and the most sources a mixture may have.
-RANKED_DOCS, MOST_SOURCES = 1000, 500
+#: Documents of a source that are ranked together.
+RANKED_DOCS = 1000
 #: Weights are whole parts of about this sum; products of two such sums fit 64 bits.
 PARTS = 1 << 30
 _PLAN = "array<struct<source_key:string,steps:array<struct<own:bigint,all:bigint,first:int>>,chunks:bigint>>"
@@ -58,12 +58,11 @@ def mix_order(docs: DataFrame, weights: Mapping[str, float] | None = None, id_co
 
     Rows without a source are a source of their own, with the key ``None`` in ``weights``.  Repeated rows
     and rows without an id are placed like others.  Columns of the same names are replaced.  A source
-    without a positive weight, or more than 500 sources, raise ValueError.  An empty table stays empty.
+    without a positive weight raises ValueError.  An empty table stays empty.  There may be any number of
+    sources whose table of names and paths fits in memory.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit(""))
-    sizes = {r[0]: r[1] for r in docs.groupBy(key).count().limit(MOST_SOURCES + 1).collect()}
-    if len(sizes) > MOST_SOURCES:
-        raise ValueError(f"a mixture has at most {MOST_SOURCES} sources")
+    sizes = {r[0]: r[1] for r in docs.groupBy(key).count().collect()}
     if weights is None:
         shares = {s: n ** 0.5 for s, n in sizes.items()}
     else:
