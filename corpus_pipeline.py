@@ -21,7 +21,10 @@ from trailmark.session import shared_root
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return keep_good(docs, quality_model(spark, docs, sf_dir))
+    model = quality_model(spark, docs, sf_dir)
+    if not model.weights.any() and not docs.isEmpty():
+        raise ValueError("no document to learn from is labelled good, so none would be kept")
+    return keep_good(docs, model)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

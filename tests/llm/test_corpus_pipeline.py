@@ -1,6 +1,9 @@
 """The corpus pipeline: stages hand on what the next one needs."""
 
+import pytest
+
 import corpus_pipeline
+from trailmark.llm.quality import score_quality
 
 
 def test_packing_keeps_the_mixed_order_of_several_files(spark, tmp_path):
@@ -13,3 +16,15 @@ def test_packing_keeps_the_mixed_order_of_several_files(spark, tmp_path):
     # The first piece of each document fills a sequence at once, so their numbers show the order of reading.
     packed = corpus_pipeline.packed(spark, spark.read.parquet(path), "").where("start = 0").orderBy("sequence_id")
     assert [r.doc_id for r in packed.select("doc_id").collect()] == order
+
+
+def test_few_good_labels_are_all_learnt_from_and_none_is_an_error(spark, tmp_path):
+    # Texts made up for the test.
+    docs = spark.range(40_000).selectExpr("id as doc_id", "if(id % 4000 = 0, 'a calm and well written page', 'zzz qqq 000 xxx !!!') as text")
+    for name, good in (("few", "id % 4000 = 0"), ("none", "false")):
+        spark.range(40_000).selectExpr("id as doc_id", f"int({good}) as quality").write.parquet(str(tmp_path / name / "labels.parquet"))
+    model = corpus_pipeline.quality_model(spark, docs, str(tmp_path / "few"))
+    scores = {r.text[0]: r.score for r in score_quality(docs.limit(2), model).join(docs, "doc_id").collect()}
+    assert model.weights.any() and scores["a"] > scores["z"]
+    with pytest.raises(ValueError):
+        corpus_pipeline.good_documents(spark, docs, str(tmp_path / "none"))

@@ -33,10 +33,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
     """A quality model of the documents, with labels from three folds in four."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality is not null").where(~_held_out(4, 2))
-    trusted = sampling.about(labels, quality.SAMPLE, "doc_id").select("doc_id", "quality")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("quality in (0, 1)").where(~_held_out(4, 2))
+    totals = sampling.sizes(labels, "quality")
+    trusted = sampling.about_each(labels, quality.SAMPLE, "doc_id", "quality", totals).select("doc_id", "quality")
     texts = docs.select("doc_id", "text")
-    return quality.train_quality(texts.join(F.broadcast(trusted), "doc_id"), texts.where(~_held_out(4, 2)))
+    return quality.train_quality(texts.join(F.broadcast(trusted), "doc_id"), texts.where(~_held_out(4, 2)), totals=totals)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ much it repeats itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.llm.hashing import slices, split_words, text_bytes
-from trailmark.llm.sampling import about
+from trailmark.llm.sampling import about, about_each, sizes
 
 GROUPS = 1024
-#: Bounds of training: labelled and unlabelled documents.
+#: Bounds of training: documents with each label, and unlabelled ones.
 SAMPLE = 2000
 #: The score from which a document counts as good.
 GOOD = 0.7
@@ -142,17 +142,19 @@ def crossed_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     return float(np.mean([estimate_prior(a, b) for a, b in zip(*outputs, strict=True)]))
 
 
-def _calibrated(model: QualityModel, x: np.ndarray, labels: np.ndarray) -> QualityModel:
-    """Log odds from the labelled documents; with only one label, the model's own output stands."""
+def _calibrated(model: QualityModel, x: np.ndarray, labels: np.ndarray, totals: Mapping[int, int]) -> QualityModel:
+    """Log odds from the labelled documents, each label at its full number; with only one label, the model's own output stands."""
     if len(set(labels)) < 2:
         return QualityModel(model.weights, model.bias)
     out = model.output(x)
     centre, width = out.mean(), out.std() + 1e-9
     z = np.column_stack([(out - centre) / width, np.ones(len(out))])
+    counts = np.where(labels == 1, totals[1] / (labels == 1).sum(), totals[0] / (labels == 0).sum())
+    counts /= counts.mean()
     fit = np.zeros(2)
     for _ in range(50):
         p = _sigmoid(z @ fit)
-        fit -= np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z / len(z) + 1e-3 * np.eye(2), z.T @ (p - labels) / len(z) + 1e-3 * fit)
+        fit -= np.linalg.solve((z * (counts * p * (1 - p))[:, None]).T @ z / len(z) + 1e-3 * np.eye(2), z.T @ (counts * (p - labels)) / len(z) + 1e-3 * fit)
     return QualityModel(model.weights, model.bias, max(fit[0], 1e-6) / width, fit[1] - fit[0] * centre / width)
 
 
@@ -171,22 +173,26 @@ def _described(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_quality(labelled: DataFrame, unlabelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", sample: int = SAMPLE) -> QualityModel:
+                  label_column: str = "quality", sample: int = SAMPLE, totals: Mapping[int, int] | None = None) -> QualityModel:
     """A model from documents labelled 1 (good) or 0, and others.  At most 2,500 of each are read by default.
 
+    Where ``labelled`` is itself a sample, ``totals`` says how many documents have each label in all.
+
     Only the good ones shape the model.  Those labelled 0, if any, help to turn its output into a chance.
     Without good documents every score is the same.
     """
     def rows(table: DataFrame, label) -> DataFrame:
-        return about(table.select(F.col(id_column).cast("long").alias("key"), F.col(text_column).alias("text"), label.alias("label")), sample, "key")
+        return table.select(F.col(id_column).cast("long").alias("key"), F.col(text_column).alias("text"), label.cast("int").alias("label"))
 
-    known, labels = _described(rows(labelled.where(F.col(label_column).isin(0, 1)), F.col(label_column)))
-    mixed, _ = _described(rows(unlabelled, F.lit(None).cast("int")))
+    marked = rows(labelled.where(F.col(label_column).isin(0, 1)), F.col(label_column))
+    found = sizes(marked, "label")
+    known, labels = _described(about_each(marked, sample, "key", "label", found))
+    mixed, _ = _described(about(rows(unlabelled, F.lit(None)), sample, "key"))
     good = known[labels == 1]
     if not len(good) or not len(mixed):
         return QualityModel(np.zeros(FEATURES), 0.0)
     model = _descend(good, mixed, crossed_prior(good, mixed))
-    return _calibrated(model, known, labels.astype(float))
+    return _calibrated(model, known, labels.astype(float), totals or found)
 
 
 def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
