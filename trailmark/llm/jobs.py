@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import (embedding_dedup, exact_dedup, language_id, mixing, packing, personal_data, quality, sampling,
+from trailmark.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, packing, personal_data, quality, sampling,
                            shingle_join, substring_dedup)
 
 
@@ -75,3 +77,9 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of training sequences of 1,024 tokens."""
     return packing.packed_digests(packing.pack_documents(_documents(spark, folder)))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's ids under the multilingual vocabulary and of the text that they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return byte_bpe.token_digests(byte_bpe.decode_ids(byte_bpe.encode_texts(_documents(spark, folder), vocabulary), vocabulary))
