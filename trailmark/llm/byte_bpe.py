@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.packing import SPLIT
 
-_KEPT_MOVES = 1 << 20
+_KEPT_MOVES = 1 << 18
 _KEPT_WORDS = 1 << 18
 _LONG_WORD = 64
 _STREAM_IDS = 4096
