@@ -1,10 +1,11 @@
 """Byte-level BPE as a finite-state transducer, and decoding that is safe at any cut.
 
 A sequence of tokens is what merging by rank gives exactly when every two neighbours stay apart if merged
-alone.  So the merges compile into a transducer that reads one byte at a time.  Its state holds every way
-in which the text may go on: the bytes of an unfinished token and the finished tokens before it that not all
-ways share.  What all ways share is emitted, at most one longest token behind the reading place.  States and
-moves are made when a text first needs them and kept for all later ones.
+alone.  So the merges compile into a transducer that reads one byte at a time.  Any token may begin at any
+byte; determinised, all those ways are one state: the longest end of the text read that begins a token.  A
+state and its moves are made when a text first needs them, and kept.  For each byte the transducer notes
+the one token that ends there in the encoding of the text so far.  A token is settled once all places where
+an unfinished one may have begun agree on it, which takes no more than a few of the longest tokens.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.packing import SPLIT
 
-_KEPT_MOVES = 1 << 18
-_KEPT_WORDS = 1 << 18
+_KEPT_PAIRS = 1 << 19
+_KEPT_WORDS = 1 << 17
 _LONG_WORD = 64
 _STREAM_IDS = 4096
 _NEVER = 1 << 40
-_START = ((b"", None, ()),)
+_SETTLED_EVERY = 1 << 12
 
 
 class Transducer:
@@ -38,14 +39,12 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self._begins = {token[:i] for token in ranks for i in range(1, len(token))}
-        self._edge = lru_cache(maxsize=None)(self._edge_parts)
-        self._apart = lru_cache(maxsize=1 << 18)(self._stay_apart)
-        self._reset()
-
-    def _reset(self) -> None:
-        self._states, self._numbers = [_START], {_START: 0}
-        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._begins = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
+        self._edge = lru_cache(maxsize=1 << 16)(self._edge_parts)
+        self._numbers, self._states = {b"": 0}, [b""]
+        self._endings: list[tuple[tuple[int, bytes], ...]] = [()]
+        self._moves: dict[int, int] = {}
+        self._pairs: dict[tuple[bytes, bytes], bool] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge gives the token; None if merging by rank never gives it."""
@@ -67,10 +66,10 @@ class Transducer:
         inner = halves and self._edge(halves[side], side)
         return inner and (*inner[:-1], (inner[-1][0], self.ranks[token]), (token, _NEVER))
 
-    def _stay_apart(self, before: bytes | None, token: bytes) -> bool:
+    def _stay_apart(self, before: bytes, token: bytes) -> bool:
         """Whether merging the bytes of both gives the two tokens again: no merge across their border comes first."""
         lefts, rights = self._edge(before or token, 1), self._edge(token, 0)
-        if before is None or not (lefts and rights):
+        if not (before and lefts and rights):
             return bool(lefts and rights)
         i = j = 0
         while True:
@@ -85,37 +84,58 @@ class Transducer:
             else:
                 j += 1
 
-    def _move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        ways = []
-        for begun, before, held in self._states[number]:
-            begun += bytes([byte])
-            if begun in self._begins:
-                ways.append((begun, before, held))
-            if begun in self.ranks and self._apart(before, begun):
-                ways.append((b"", begun, (*held, self.ranks[begun])))
-        shared = 0
-        while all(len(held) > shared and held[shared] == ways[0][2][shared] for _, _, held in ways):
-            shared += 1
-        emitted = ways[0][2][:shared]
-        state = tuple((begun, before, held[shared:]) for begun, before, held in ways)
-        if state not in self._numbers:
-            self._numbers[state] = len(self._states)
-            self._states.append(state)
-        return self._moves.setdefault(number << 8 | byte, (self._numbers[state], emitted))
+    def _apart(self, pair: tuple[bytes, bytes]) -> bool:
+        if len(self._pairs) >= _KEPT_PAIRS:
+            self._pairs.clear()
+        return self._pairs.setdefault(pair, self._stay_apart(*pair))
+
+    def _move(self, number: int, byte: int) -> int:
+        begun = self._states[number] + bytes([byte])
+        while begun not in self._begins:
+            begun = begun[1:]
+        if begun not in self._numbers:
+            self._numbers[begun] = len(self._states)
+            self._states.append(begun)
+            ends = (begun[i:] for i in range(len(begun)))
+            self._endings.append(tuple((-len(end), end) for end in ends if end in self.ranks))
+        return self._moves.setdefault(number << 8 | byte, self._numbers[begun])
+
+    def _settled(self, last: list[bytes], number: int) -> int:
+        """Up to where all ways to go on share their tokens."""
+        places = set(range(len(last) - 1 - len(self._states[number]), len(last)))
+        while len(places) > 1:
+            place = max(places)
+            places.remove(place)
+            places.add(place - len(last[place]))
+        return places.pop()
+
+    def _ids(self, last: list[bytes], place: int) -> list[int]:
+        ids = []
+        while place:
+            ids.append(self.ranks[last[place]])
+            place -= len(last[place])
+        return ids[::-1]
 
     def encode(self, text: bytes) -> list[int]:
         """The ids of one match; a match that is a token as a whole is that token."""
         if text in self.ranks:
             return [self.ranks[text]]
-        if len(self._moves) > _KEPT_MOVES:
-            self._reset()
-        ids, number, moves = [], 0, self._moves
+        ids, last, number = [], [b""], 0
+        moves, endings, pairs = self._moves, self._endings, self._pairs
         for byte in text:
-            number, emitted = moves.get(number << 8 | byte) or self._move(number, byte)
-            if emitted:
-                ids.extend(emitted)
-        finished = next(held for begun, _, held in self._states[number] if not begun)
-        return [*ids, *finished]
+            number = moves.get(number << 8 | byte) or self._move(number, byte)
+            for back, token in endings[number]:
+                pair = last[back], token
+                apart = pairs.get(pair)
+                if apart or apart is None and self._apart(pair):
+                    last.append(token)
+                    break
+            if len(last) > _SETTLED_EVERY:
+                place = self._settled(last, number)
+                ids.extend(self._ids(last, place))
+                # The token that ends at the settled place still decides what may follow it.
+                last = last[place:]
+        return ids + self._ids(last, len(last) - 1)
 
 
 class _Words(dict):
