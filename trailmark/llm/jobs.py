@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, packing, personal_data, quality, sampling,
-                           shingle_join, substring_dedup)
+from trailmark.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, packing, personal_data, quality,
+                           ranked_search, sampling, shingle_join, substring_dedup)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +83,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's ids under the multilingual vocabulary and of the text that they decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.token_digests(byte_bpe.decode_ids(byte_bpe.encode_texts(_documents(spark, folder), vocabulary), vocabulary))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that best match each benchmark item."""
+    return ranked_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
