@@ -24,13 +24,42 @@ from pyspark.sql import functions as F
 from trailmark.llm.packing import SPLIT
 
 _KEPT_PAIRS = 1 << 19
-_KEPT_WORDS = 1 << 17
+_KEPT_WORDS = 1 << 18
 _LONG_WORD = 64
+#: Rows encoded or decoded at a time, so that few texts are held twice.
+_ROWS = 512
 _STREAM_IDS = 4096
 _NEVER = 1 << 40
 _SETTLED_EVERY = 1 << 12
 
 
+class _Token(dict):
+    """A token; as a mapping, whether the token of a rank stays apart from it when it follows."""
+
+    def __init__(self, token: bytes, rank: int, stays_apart: Callable[[bytes, int], bool]):
+        super().__init__()
+        self.token, self.rank, self.size, self._stays_apart = token, rank, len(token), stays_apart
+
+    def __missing__(self, rank: int) -> bool:
+        apart = self[rank] = self._stays_apart(self.token, rank)
+        return apart
+
+
+class _State(dict):
+    """The longest end of the text read that begins a token; as a mapping, the state after each further byte.
+
+    ``ends`` holds the tokens that may end here, the longest first: how far back each begins, its rank and itself.
+    """
+
+    def __init__(self, begun: bytes, ends: tuple[tuple[int, int, _Token], ...], move: Callable[[bytes, int], _State]):
+        super().__init__()
+        self.begun, self.ends, self._move = begun, ends, move
+
+    def __missing__(self, byte: int) -> _State:
+        state = self[byte] = self._move(self.begun, byte)
+        return state
+
+
 class Transducer:
     """Encodes the bytes of one match of the split pattern at a time.
 
@@ -41,10 +70,11 @@ class Transducer:
         self.ranks = ranks
         self._begins = {token[:i] for token in ranks for i in range(1, len(token) + 1)}
         self._edge = lru_cache(maxsize=1 << 16)(self._edge_parts)
-        self._numbers, self._states = {b"": 0}, [b""]
-        self._endings: list[tuple[tuple[int, bytes], ...]] = [()]
-        self._moves: dict[int, int] = {}
-        self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._tokens = {rank: _Token(token, rank, self._stay_apart) for token, rank in ranks.items()}
+        self._nothing = _Token(b"", _NEVER, self._stay_apart)
+        self._start = _State(b"", (), self._move)
+        self._states: dict[bytes, _State] = {}
+        self._pairs = 0
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
         """The two tokens whose merge gives the token; None if merging by rank never gives it."""
@@ -66,16 +96,18 @@ class Transducer:
         inner = halves and self._edge(halves[side], side)
         return inner and (*inner[:-1], (inner[-1][0], self.ranks[token]), (token, _NEVER))
 
-    def _stay_apart(self, before: bytes, token: bytes) -> bool:
+    def _stay_apart(self, before: bytes, rank: int) -> bool:
         """Whether merging the bytes of both gives the two tokens again: no merge across their border comes first."""
+        self._pairs += 1
+        token = self._tokens[rank].token
         lefts, rights = self._edge(before or token, 1), self._edge(token, 0)
         if not (before and lefts and rights):
             return bool(lefts and rights)
         i = j = 0
         while True:
             (left, left_ends), (right, right_ends) = lefts[i], rights[j]
-            rank = self.ranks.get(left + right, _NEVER)
-            if rank < left_ends and rank <= right_ends:
+            merged = self.ranks.get(left + right, _NEVER)
+            if merged < left_ends and merged <= right_ends:
                 return False
             if left_ends == right_ends == _NEVER:
                 return True
@@ -84,57 +116,53 @@ class Transducer:
             else:
                 j += 1
 
-    def _apart(self, pair: tuple[bytes, bytes]) -> bool:
-        if len(self._pairs) >= _KEPT_PAIRS:
-            self._pairs.clear()
-        return self._pairs.setdefault(pair, self._stay_apart(*pair))
-
-    def _move(self, number: int, byte: int) -> int:
-        begun = self._states[number] + bytes([byte])
+    def _move(self, begun: bytes, byte: int) -> _State:
+        begun += bytes([byte])
         while begun not in self._begins:
             begun = begun[1:]
-        if begun not in self._numbers:
-            self._numbers[begun] = len(self._states)
-            self._states.append(begun)
-            ends = (begun[i:] for i in range(len(begun)))
-            self._endings.append(tuple((-len(end), end) for end in ends if end in self.ranks))
-        return self._moves.setdefault(number << 8 | byte, self._numbers[begun])
-
-    def _settled(self, last: list[bytes], number: int) -> int:
-        """Up to where all ways to go on share their tokens."""
-        places = set(range(len(last) - 1 - len(self._states[number]), len(last)))
+        if begun not in self._states:
+            ranks = [(i - len(begun), self.ranks[begun[i:]]) for i in range(len(begun)) if begun[i:] in self.ranks]
+            self._states[begun] = _State(begun, tuple((back, rank, self._tokens[rank]) for back, rank in ranks), self._move)
+        return self._states[begun]
+
+    @staticmethod
+    def _settled(last: list[_Token], unfinished: int) -> int:
+        """Up to where all places in which an unfinished token may have begun share their tokens."""
+        places = set(range(len(last) - 1 - unfinished, len(last)))
         while len(places) > 1:
             place = max(places)
             places.remove(place)
-            places.add(place - len(last[place]))
+            places.add(place - last[place].size)
         return places.pop()
 
-    def _ids(self, last: list[bytes], place: int) -> list[int]:
+    @staticmethod
+    def _ids(last: list[_Token], place: int) -> list[int]:
         ids = []
         while place:
-            ids.append(self.ranks[last[place]])
-            place -= len(last[place])
+            ids.append(last[place].rank)
+            place -= last[place].size
         return ids[::-1]
 
     def encode(self, text: bytes) -> list[int]:
         """The ids of one match; a match that is a token as a whole is that token."""
         if text in self.ranks:
             return [self.ranks[text]]
-        ids, last, number = [], [b""], 0
-        moves, endings, pairs = self._moves, self._endings, self._pairs
-        for byte in text:
-            number = moves.get(number << 8 | byte) or self._move(number, byte)
-            for back, token in endings[number]:
-                pair = last[back], token
-                apart = pairs.get(pair)
-                if apart or apart is None and self._apart(pair):
-                    last.append(token)
-                    break
-            if len(last) > _SETTLED_EVERY:
-                place = self._settled(last, number)
+        if self._pairs > _KEPT_PAIRS:
+            self._pairs = 0
+            for token in self._tokens.values():
+                token.clear()
+        ids, last, state = [], [self._nothing], self._start
+        for first in range(0, len(text), _SETTLED_EVERY):
+            if first:
+                place = self._settled(last, len(state.begun))
                 ids.extend(self._ids(last, place))
-                # The token that ends at the settled place still decides what may follow it.
-                last = last[place:]
+                last = last[place:]  # the token that ends there still decides what may follow it
+            for byte in text[first:first + _SETTLED_EVERY]:
+                state = state[byte]
+                for back, rank, token in state.ends:
+                    if last[back][rank]:
+                        last.append(token)
+                        break
         return ids + self._ids(last, len(last) - 1)
 
 
@@ -191,6 +219,11 @@ def _tokens(path: str) -> list[bytes]:
     return tokens
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(first, _ROWS) for first in range(0, len(batch), _ROWS))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id, token_ids``, the ids of the whole text under a byte-level vocabulary.
 
@@ -200,7 +233,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", te
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to_ids = encoder(vocabulary)
-        for batch in batches:
+        for batch in _parts(batches):
             ids = [to_ids(text.as_py() or "") for text in batch["text"]]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())
@@ -215,7 +248,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, token_ids`` and the ``decoded`` text of the ids; null ids give an empty text."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(vocabulary)
-        for batch in batches:
+        for batch in _parts(batches):
             texts = []
             for ids in batch["token_ids"]:
                 own = ids.values.to_pylist() if ids.is_valid else []
