@@ -7,8 +7,7 @@ import random
 import pytest
 import tiktoken
 
-from trailmark.llm.byte_bpe import StreamDecoder, decode_ids, encode_texts, encoder, read_ranks, token_digests
-from trailmark.llm.packing import SPLIT
+from trailmark.llm.byte_bpe import SPLIT, StreamDecoder, decode_ids, encode_texts, encoder, read_ranks, token_digests
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])

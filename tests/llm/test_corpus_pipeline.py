@@ -28,3 +28,19 @@ def test_few_good_labels_are_all_learnt_from_and_none_is_an_error(spark, tmp_pat
     assert model.weights.any() and scores["a"] > scores["z"]
     with pytest.raises(ValueError):
         corpus_pipeline.good_documents(spark, docs, str(tmp_path / "none"))
+
+
+def test_all_stages_take_odd_rows(spark, tmp_path):
+    # Texts made up for the test.
+    page = " ".join(f"calm page {i} of words" for i in range(40))
+    rows = [(i, f"{page} number {i} " + "more text " * (i % 7), "ab"[i % 2]) for i in range(60)]
+    rows += [(100, None, "a"), (101, "", None), (None, page, "a"), (102, rows[0][1], "b"), rows[1], (103, "x " * 50_000, "a")]
+    docs = spark.createDataFrame([(*r, "en", i, i) for i, r in enumerate(rows)],
+                                 "doc_id long, text string, source string, lang string, dropped_id long, component_id long")
+    labels = spark.range(60).selectExpr("id as doc_id", "int(id % 10 > 0) as quality")
+    for name, table in (("odd", docs), ("empty", docs.limit(0))):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        labels.write.parquet(str(tmp_path / name / "labels.parquet"))
+    ids = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path / "odd")).collect()}
+    assert ids & set(range(60)) and 102 not in ids
+    assert corpus_pipeline.run(spark, str(tmp_path / "empty")).count() == 0

@@ -10,12 +10,12 @@ from trailmark.llm.packing import pack_documents, packed_digests, shares
 
 def test_packs_every_token_once(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
-    extra = [(-1, None), (-2, ""), (-3, "a" * 30_000), (-4, " " * 30_000), (-5, "<|endoftext|>  é日本"), (-6, "x\r\n\t y  ")]
+    extra = [(-1, None), (-2, ""), (-3, "a" * 30_000), (-4, " " * 30_000), (-5, "<|endoftext|>  é日本"), (-6, "x\r\n\t y  "),
+             (-7, "a <|endoftext|> b"), (-8, "a" + " \n" * 500_000 + "b<|endoftext|>")]
     docs = docs.unionByName(spark.createDataFrame(extra, "doc_id long, text string"))
     pieces = pack_documents(docs).toPandas()
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rows = docs.collect()
     want = {r.doc_id: [*x.ids, 0] for r, x in
             zip(rows, tokenizer.encode_batch([r.text or "" for r in rows], add_special_tokens=False), strict=True)}

@@ -36,11 +36,12 @@ def test_strict_matches_equal_plain_patterns(spark):
     parts = ["@", "a@b.c", ".", "%", "+", "-", " ", "1", "23", "255", "256", "0007", "(", ")", "é", "日", "x", "4111111111111111",
              "4111 1111-1111 1111", "+1 (212) 555-0100", "1.2.3.4", "\n", "_", "٣"]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 25)))) for i in range(3000)]
-    rows += [(-1, None), (-2, ""), (-3, "a" * 200_000 + "@"), (-4, "@" * 100_000), (-5, "1" * 100_000), (-6, "a@b.c." * 20_000), (3, None)]
+    rows += [(-1, None), (-2, ""), (-3, "a" * 200_000 + "@"), (-4, "@" * 100_000), (-5, "1" * 100_000), (-6, "a@b.c." * 20_000), (3, None), (-7, "0" * 5000 + ".1.1.1")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, spans long")
     got = span_digests(find_personal_data(docs)).collect()
     assert len(got) == len(rows)
     slow = {-3: "", -4: "", -5: "", -6: None}
+    assert next(r.n_ip for r in got if r.doc_id == -7) == 1
     want = {i: plain(slow.get(i, t)) for i, t in rows if i >= 0 and t is not None or i in (-1, -2, -3, -4, -5)}
     for r in got:
         if r.doc_id in want and r.doc_id != 3:

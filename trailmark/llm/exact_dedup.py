@@ -162,5 +162,5 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
 def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without those that copy one with a smaller id; all columns stay."""
-    dropped = find_copies(docs, id_column, text_column).filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col(id_column) == F.col("dropped_id"), "left_anti")
+    dropped = find_copies(docs, id_column, text_column).filter(~F.col("kept")).select(F.col("doc_id").alias(id_column))
+    return docs.join(dropped, id_column, "left_anti").select(docs.columns)

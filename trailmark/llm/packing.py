@@ -8,10 +8,10 @@ padding remains.  What is left open at the end of a partition is joined end to e
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,11 +21,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.llm.byte_bpe import SPLIT, encoder, read_ranks
+
 CAPACITY = 1024
 #: A piece may leave this part of its share of a sequence unused before it is cut.
 SLACK = 0.03
-#: The pattern that splits a text for the byte-level vocabularies of 50,257 ids.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The text that the vocabulary reserves for the end of a document.
+CONTROL = "<|endoftext|>"
+#: The library's pattern gives up on much longer runs of white space; such texts go through our own transducer.
+_LONG_SPACE = 100_000
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _BATCH_PIECES = 4096
 
@@ -35,10 +39,19 @@ def default_vocabulary() -> str:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> tiktoken.Encoding:
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def _tokenizer(path: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids.  The control token's text gives its one id, the first after all ranks."""
+    ranks = read_ranks(path)
+    control = max(ranks.values()) + 1
+    library = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={CONTROL: control})
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) < _LONG_SPACE or not re.search(r"\s{%d}" % _LONG_SPACE, text):
+            return library.encode_to_numpy(text, allowed_special="all")
+        ids = np.uint32(control).tobytes().join(map(encoder(path), text.split(CONTROL)))
+        return np.frombuffer(ids, "<u4")
+
+    return encode
 
 
 @lru_cache(maxsize=None)
@@ -121,11 +134,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     path = vocabulary or default_vocabulary()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(path).encode_to_numpy
+        encode = _tokenizer(path)
         out = _Sequences(TaskContext.get().partitionId() << 32, capacity)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                out.add(doc_id, np.append(encode(text.as_py(), disallowed_special=()), end_id).astype("<u4"))
+                out.add(doc_id, np.append(encode(text.as_py()), end_id).astype("<u4"))
                 if len(out.rows) >= _BATCH_PIECES:
                     yield out.take()
         out.finish()

@@ -75,7 +75,7 @@ def find_spans(text: str) -> list[tuple[int, int, int, bool, int]]:
     """All candidates of a text as (kind, first, end, strict, format vote); ends are exclusive."""
     found = [(0, a, b, True, 1) for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        strict = all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))
+        strict = all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split("."))
         found.append((1, m.start(), m.end(), strict, 1 if strict else -1))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")

@@ -5,7 +5,7 @@ from positives and unlabelled documents.  The share of good ones among the unlab
 is estimated first, from how densely each kind fills the top scores of a rough model.  Then the
 non-negative unbiased risk is minimised: errors on unlabelled text, less what its good part must cost.
 
-A text is described by how often each of 1,024 groups of byte triples occurs in all of it, and by how
+A text is described by how often each of 2,048 groups of byte triples occurs in all of it, and by how
 much it repeats itself.
 """
 
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from trailmark.llm.hashing import slices, split_words, text_bytes
 from trailmark.llm.sampling import about, about_each, sizes
 
-GROUPS = 1024
+GROUPS = 2048
 #: Bounds of training: documents with each label, and unlabelled ones.
-SAMPLE = 2000
+SAMPLE = 4000
 #: The score from which a document counts as good.
 GOOD = 0.7
 _SCALE = 10.0
@@ -37,7 +37,7 @@ def _groups(data: np.ndarray) -> np.ndarray:
     """Group of the byte triple that begins at each byte; spaces follow the end."""
     code = np.full(len(data) + 2, 32, np.uint32)
     code[:-2] = data
-    return ((code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77) + code[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(22)).astype(np.intp)
+    return ((code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA77) + code[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(21)).astype(np.intp)
 
 
 def describe(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -158,23 +158,29 @@ def _calibrated(model: QualityModel, x: np.ndarray, labels: np.ndarray, totals:
     return QualityModel(model.weights, model.bias, max(fit[0], 1e-6) / width, fit[1] - fit[0] * centre / width)
 
 
-def _described(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels (-1 for none) of a bounded number of ``key, text, label`` rows."""
+def _described(rows: DataFrame) -> DataFrame:
+    """``key, label, x``: the features of ``key, text, label`` rows; -1 is no label."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
             x = [row.tobytes() for a, b in slices(bounds) for row in describe(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]).astype(np.float32)]
             yield pa.RecordBatch.from_arrays([batch["key"], batch["label"], pa.array(x, pa.binary())], names=["key", "label", "x"])
 
-    table = rows.select("key", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("label").cast("int"), F.lit(-1)).alias("label")
-                        ).mapInArrow(features, "key long, label int, x binary").toArrow().sort_by("key")
-    data = table["x"].combine_chunks().buffers()[2] if table.num_rows else b""
-    return np.frombuffer(data, np.float32).reshape(-1, FEATURES)[:table.num_rows], table["label"].to_numpy()
+    return rows.select("key", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("label").cast("int"), F.lit(-1)).alias("label")
+                       ).mapInArrow(features, "key long, label int, x binary")
+
+
+def _fitted(x: np.ndarray, labels: np.ndarray, totals: Mapping[int, int]) -> QualityModel:
+    good, mixed, known = x[labels == 1], x[labels == -1], labels >= 0
+    if not len(good) or not len(mixed):
+        return QualityModel(np.zeros(FEATURES), 0.0)
+    model = _descend(good, mixed, crossed_prior(good, mixed))
+    return _calibrated(model, x[known], labels[known].astype(float), totals)
 
 
 def train_quality(labelled: DataFrame, unlabelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   label_column: str = "quality", sample: int = SAMPLE, totals: Mapping[int, int] | None = None) -> QualityModel:
-    """A model from documents labelled 1 (good) or 0, and others.  At most 2,500 of each are read by default.
+    """A model from documents labelled 1 (good) or 0, and others.  At most 5,000 of each are read by default.
 
     Where ``labelled`` is itself a sample, ``totals`` says how many documents have each label in all.
 
@@ -186,13 +192,18 @@ def train_quality(labelled: DataFrame, unlabelled: DataFrame, id_column: str = "
 
     marked = rows(labelled.where(F.col(label_column).isin(0, 1)), F.col(label_column))
     found = sizes(marked, "label")
-    known, labels = _described(about_each(marked, sample, "key", "label", found))
-    mixed, _ = _described(about(rows(unlabelled, F.lit(None)), sample, "key"))
-    good = known[labels == 1]
-    if not len(good) or not len(mixed):
-        return QualityModel(np.zeros(FEATURES), 0.0)
-    model = _descend(good, mixed, crossed_prior(good, mixed))
-    return _calibrated(model, known, labels.astype(float), totals or found)
+    totals = totals or found
+    examples = about_each(marked, sample, "key", "label", found).union(about(rows(unlabelled, F.lit(None)), sample, "key"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("label", pa.int32()), ("x", pa.binary())])).sort_by("key")
+        x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(-1, FEATURES)
+        model = _fitted(x, table["label"].to_numpy(), totals)
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tolist(), "rest": [float(v) for v in (model.bias, model.slope, model.shift)]}])
+
+    # One task learns from the bounded sample, so that the driver gets no more than the weights.
+    learnt = _described(examples).repartition(1).mapInArrow(fit, "weights array<double>, rest array<double>").first()
+    return QualityModel(np.array(learnt.weights), *learnt.rest) if learnt else QualityModel(np.zeros(FEATURES), 0.0)
 
 
 def _scores(model: QualityModel, texts: pa.Array) -> np.ndarray:

@@ -233,5 +233,5 @@ def _versions(usable: DataFrame, groups: DataFrame, marks: list[str]) -> DataFra
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with one left of each component, the one with the smallest id; all columns stay."""
     joined = join_similar(docs, words, percent, id_column, text_column)
-    dropped = joined.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_column) == F.col("dropped_id"), "left_anti")
+    dropped = joined.where("doc_id <> component_id").select(F.col("doc_id").alias(id_column)).distinct()
+    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
