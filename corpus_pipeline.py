@@ -21,6 +21,7 @@ from trailmark.session import shared_root
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality model, learnt from the folder's labels, takes for good ones."""
     model = quality_model(spark, docs, sf_dir)
     if not model.weights.any() and not docs.isEmpty():
         raise ValueError("no document to learn from is labelled good, so none would be kept")
@@ -28,18 +29,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of documents with equal texts, white space aside, the one with the smallest id."""
     return keep_first_copies(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group that is linked by four fifths of its five-word shingles."""
     return keep_one_of_each(docs, words=5, percent=80)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents with their place in an order that holds the sources at their target weights."""
     return mix_order(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The documents in mixed order as pieces of token sequences of one length."""
     return pack_documents(laid_out(docs))
 
 
