@@ -93,3 +93,41 @@ def test_refresh_recomputes_only_what_a_load_changes(spark, catalog):
     assert rows_of(got) == full(spark, actions, signups, pages)
     built = [r["count"] for r in got.groupBy("batched_at").count().orderBy("batched_at").collect()]
     assert len(built) == 2 and built[0] >= 20  # no action of DD is touched
+
+
+def test_a_load_leaves_the_files_of_other_days(spark, catalog):
+    pages = spark.createDataFrame([("home", "01", DAY[0])], PAGES)
+
+    def on(day, i, country="AA", load=0):
+        row = action(i, 10, load, country)
+        return (*row[:5], f"2026-03-{day:02d} 11:10:00", *row[6:])
+
+    old = [on(day, 10 * day + i) for day in range(1, 7) for i in range(3)] + [(*action(99, 0, 0)[:5], None, "01", DAY[0])]
+    signups = spark.createDataFrame([signup(86_400 * d, "AA", 0) for d in range(6)], SIGNUPS)
+    INC.refresh(catalog, spark.createDataFrame(old, ACTIONS), signups, pages)
+    tables = [("typed", "actions"), ("typed", "signups"), ("analytics", "first_matches"), ("analytics", "attributed")]
+    before = [catalog.stored_days(*t) for t in tables]
+    assert set(before[0]) == {*(f"2026-03-0{d}" for d in range(1, 7)), "none"}
+    # One new action, and one that moves from the second to the fourth day.
+    actions = spark.createDataFrame([*old, on(6, 70, load=1), (*on(4, 21, load=1)[:6], "02", DAY[1])], ACTIONS)
+    got = INC.refresh(catalog, actions, signups, pages)
+    assert rows_of(got) == full(spark, actions, signups, pages)
+    for was, table in zip(before, tables):
+        now = catalog.stored_days(*table)
+        changed = {d for d in now if now[d] != was.get(d)}
+        assert changed <= {"2026-03-02", "2026-03-04", "2026-03-06"} and (table[1] == "signups") == (not changed)
+    first = catalog.versions("analytics", "attributed")[0]
+    assert catalog.read("analytics", "attributed", first).count() == len(old)
+
+
+def test_rows_written_without_a_version_are_ignored(spark, catalog, monkeypatch):
+    schema = "id long, at timestamp_ntz, v int"
+    catalog.replace_rows(spark.createDataFrame([(1, DAY[0], 1), (2, DAY[1], 1)], schema), "typed", "t", "id", "at")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(catalog, "write_version", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            catalog.replace_rows(spark.createDataFrame([(1, DAY[2], 2)], schema), "typed", "t", "id", "at")
+    assert sorted(map(tuple, catalog.read("typed", "t").collect())) == [(1, DAY[0], 1), (2, DAY[1], 1)]
+    catalog.replace_rows(spark.createDataFrame([(1, DAY[1], 2)], schema), "typed", "t", "id", "at")
+    assert sorted(map(tuple, catalog.read("typed", "t").collect())) == [(1, DAY[1], 2), (2, DAY[1], 1)]
+    assert set(catalog.stored_days("typed", "t")) == {"2026-03-02"}

@@ -309,14 +309,11 @@ def page_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental
 
-def incremental_recompute_affected(spark: SparkSession, folder: str) -> DataFrame:
-    """Actions touched by the last day of loads (cutoff: one day before the latest load)."""
+def incremental_recompute_affected(spark: SparkSession, folder: str,
+                                   cutoff: dt.datetime = dt.datetime(2026, 5, 31)) -> DataFrame:
+    """Actions whose attributed row may change through the loads after ``cutoff``."""
     st = _staged(spark, folder)
-    latest = max(TY.latest_load(st.actions), TY.latest_load(st.signups))
-    cutoff = F.lit(latest - dt.timedelta(days=1)).cast("timestamp_ntz")
-    actions, signups = TY.clean_actions(st.actions), TY.clean_signups(st.signups)
-    return INC.recompute_affected(actions, signups, st.actions.where(F.col("batched_at") > cutoff),
-                                  st.signups.where(F.col("batched_at") > cutoff))
+    return INC.recompute_affected(st.actions, st.signups, cutoff)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:

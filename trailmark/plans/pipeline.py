@@ -94,9 +94,9 @@ def run_full_load(lines: DataFrame, pages: DataFrame, catalog: Catalog) -> DataF
 
 # ---------------------------------------------------------------- upserts
 
-_MERGE = {"actions": (TY.typed_action_rows, TY.latest_actions, "id", TY.TYPED_ACTION_COLUMNS),
-          "signups": (TY.typed_signup_rows, TY.dedup_signups, "id", TY.TYPED_SIGNUP_COLUMNS),
-          "page_categories": (TY.typed_page_rows, TY.dedup_pages, "page_category", (*PAGE_FIELDS, "batched_at"))}
+_MERGE = {"actions": (TY.typed_action_rows, TY.latest_actions, "id", "created_at", TY.TYPED_ACTION_COLUMNS),
+          "signups": (TY.typed_signup_rows, TY.dedup_signups, "id", "timestamp", TY.TYPED_SIGNUP_COLUMNS),
+          "page_categories": (TY.typed_page_rows, TY.dedup_pages, "page_category", None, (*PAGE_FIELDS, "batched_at"))}
 
 
 def upsert(catalog: Catalog, table: str, staged: DataFrame) -> DataFrame:
@@ -104,13 +104,17 @@ def upsert(catalog: Catalog, table: str, staged: DataFrame) -> DataFrame:
 
     Every given row takes part, under the same order that picks a row per key in
     a rebuild.  So a load may arrive in parts and in any order, and rows given
-    twice change nothing.
+    twice change nothing.  Actions and signups are stored by event day: days that
+    hold none of the given keys keep their files.
     """
-    typed_rows, latest, key, columns = _MERGE[table]
+    typed_rows, latest, key, time_column, columns = _MERGE[table]
     rows, existing = typed_rows(staged), catalog.read("typed", table)
     if existing is not None:
-        rows = rows.unionByName(existing, allowMissingColumns=True)
-    return catalog.publish(latest(rows), "typed", table, key).select(*columns)
+        held = existing if time_column is None else existing.join(rows.select(key).distinct(), key, "left_semi")
+        rows = rows.unionByName(held, allowMissingColumns=True)
+    if time_column is None:
+        return catalog.publish(latest(rows), "typed", table, key).select(*columns)
+    return catalog.replace_rows(latest(rows), "typed", table, key, time_column).select(*columns)
 
 
 def upsert_at_cutoff(catalog: Catalog, table: str, staged: DataFrame, cutoff: dt.datetime) -> DataFrame:

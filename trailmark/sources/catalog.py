@@ -4,19 +4,27 @@ Layout below a root folder: ``<root>/<layer>/<table>/v000001`` ...  A version
 is complete when Spark's commit marker ``_SUCCESS`` is in it; readers take the
 newest complete version, so a job never overwrites the data it reads and a
 failed write is simply ignored and redone by the next run.
+
+Large tables that change a little with each load are stored by event day.  A
+version of such a table is a short list of days with the folder that holds each
+day's rows, so a run writes only the days that it changes, and earlier versions
+stay readable.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailmark.operators.dedup import assert_unique
 from trailmark.schemas import TYPED_ACTIONS, TYPED_PAGES, TYPED_SIGNUPS
 from trailmark.session import shared_root
 
+_NO_DAY, _SCHEMA_ONLY = "none", "schema"
+_PARTS_OF_A_DAY = 8
 LAYERS = ("staging", "typed", "quarantine", "analytics")
 TYPED_TABLES = {"actions": TYPED_ACTIONS, "signups": TYPED_SIGNUPS, "page_categories": TYPED_PAGES}
 
@@ -44,6 +52,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def _event_day(time_column: str) -> Column:
+    return F.coalesce(F.to_date(time_column).cast("string"), F.lit(_NO_DAY)).alias("event_day")
+
+
 class Catalog:
     """Tables of the staging, typed, quarantine and analytics layers under ``root``."""
 
@@ -97,7 +109,57 @@ class Catalog:
     def read(self, layer: str, table: str, version: str | None = None) -> DataFrame | None:
         """The newest version of a table, or a given one; None if there is none."""
         path = f"{self.table_path(layer, table)}/{version}" if version else self.latest_path(layer, table)
-        return self.spark.read.parquet(path) if path else None
+        if path is None:
+            return None
+        stored = self.spark.read.parquet(path)
+        if stored.columns != ["event_day", "folder"]:
+            return stored
+        return self.spark.read.parquet(*[d.folder for d in stored.collect()])
+
+    def stored_days(self, layer: str, table: str) -> dict[str, str]:
+        """Which folder holds each event day of a table stored by day (rows without a time: day ``none``)."""
+        path = self.latest_path(layer, table)
+        listed = self.spark.read.parquet(path).collect() if path else []
+        return {d.event_day: d.folder for d in listed if d.event_day != _SCHEMA_ONLY}
+
+    def replace_rows(self, rows: DataFrame, layer: str, table: str, key: str, time_column: str,
+                     whole: bool = False) -> DataFrame:
+        """Store rows by event day in place of those with the same keys; returns the new version of the table.
+
+        Only days that gain or lose a row are written; all others keep their files.  With ``whole`` the rows
+        are the entire table.  Keys are checked unique before the version is published, and a run that stops
+        before that leaves the earlier version as it was.
+        """
+        base = f"{self.table_path(layer, table)}/days/{uuid.uuid4().hex}"
+        data, schema = f"{base}/rows", f"{base}/schema"
+
+        def write(df: DataFrame) -> set[str]:
+            # Few files a day, and still several tasks for a day with many rows.
+            part = F.pmod(F.xxhash64(key), F.lit(_PARTS_OF_A_DAY))
+            df.withColumn("event_day", _event_day(time_column)).repartition("event_day", part).write.mode(
+                "append").partitionBy("event_day").parquet(data)
+            return {d.split("=", 1)[1] for d in list_dirs(self.spark, data)}
+
+        written = write(rows)
+        self.spark.createDataFrame([], rows.schema).write.parquet(schema)
+        before = {} if whole else self.stored_days(layer, table)
+        if before and written:
+            keys = self.spark.read.parquet(data).select(key)
+            old = self._days(before, before).select(key, _event_day(time_column))
+            left = {r.event_day for r in old.join(keys, key, "left_semi").select("event_day").distinct().collect()}
+            touched = (written | left) & set(before)
+            if touched:
+                written = write(self._days(before, touched).join(keys, key, "left_anti").select(rows.columns))
+            before = {d: folder for d, folder in before.items() if d not in touched}
+        if written:
+            assert_unique(self.spark.read.parquet(data), [key], f"{layer} {table}")
+        days = before | {d: f"{data}/event_day={d}" for d in written}
+        listed = [*sorted(days.items()), (_SCHEMA_ONLY, schema)]
+        self.write_version(self.spark.createDataFrame(listed, "event_day string, folder string").coalesce(1), layer, table)
+        return self.spark.read.parquet(*[folder for _, folder in listed])
+
+    def _days(self, folders: dict[str, str], days) -> DataFrame:
+        return self.spark.read.parquet(*[folders[d] for d in sorted(days)])
 
     def record_inputs(self, table: str, inputs: tuple[str, ...]) -> None:
         """Note which newest versions belong to the state that an analytics table was just brought to.
