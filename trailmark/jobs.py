@@ -267,6 +267,12 @@ def run_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return P.run_full_load(_lines(spark, folder), st.pages, Catalog.for_run(spark, "full-load"))
 
 
+def load_csv_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Full run from the CSV files below ``folder`` (drop/actions, drop/signups, drop/page_categories); counts per file."""
+    tune_for_deep_plans(spark)
+    return P.load_csv_folders(Catalog.for_run(spark, "csv-load"), folder)
+
+
 def _upsert_job(table: str, source: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         staged = read_table(spark, folder, source)

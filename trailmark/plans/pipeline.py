@@ -92,6 +92,47 @@ def run_full_load(lines: DataFrame, pages: DataFrame, catalog: Catalog) -> DataF
     return publish_attributed(catalog, *typed)
 
 
+def load_csv_folders(catalog: Catalog, root: str) -> DataFrame:
+    """Full run from the delivered CSV files below ``root``; returns an account of every file.
+
+    The files of the three delivery folders, of any size, are staged, typed and attributed, and all layers
+    are written.  One row per file: ``file_name, source, rows_staged, rows_rejected, keys, won_keys``.
+    ``rows_rejected`` can't be typed (or name no page category); ``keys`` are the distinct keys of the
+    others, and ``won_keys`` those that a conversion came of.  A key in several files counts in each; a
+    file without data rows counts zero.  Any error stops the run.
+    """
+    catalog.create_namespaces()
+    loaded_at = feed.load_time()
+    folders = [prefix for prefix, _, _ in feed.SOURCES.values()]
+    lines = feed.numbered_lines(catalog.spark, root, folders)
+    staged = {source: catalog.append(feed.parse_lines(lines, source, loaded_at), "staging", table).where(
+                  F.col("batched_at") == F.lit(loaded_at).cast("timestamp_ntz"))
+              for source, table in zip(feed.SOURCES, STAGED_COLUMNS)}
+    typed = publish_typed(catalog, *(staged[source].select(*columns) for source, columns in zip(feed.SOURCES, STAGED_COLUMNS.values())))
+    won = publish_attributed(catalog, *typed).where("broker_id is not null")
+    return _account_of_files(feed.file_names(catalog.spark, root, folders), staged, won)
+
+
+def _account_of_files(files: DataFrame, staged: dict[str, DataFrame], won: DataFrame) -> DataFrame:
+    rules = {"actions": (TY.action_reject_reason, F.col("id").try_cast("bigint").cast("string"), "conversion_id"),
+             "signups": (TY.signup_reject_reason, TY.signup_key(F.col("timestamp"), F.col("ip_country")), "broker_id"),
+             "page_categories": (lambda _: F.when(F.col("page_category").isNull(), "page_category"), F.col("page_category"), "page_category")}
+    accounts = None
+    for source, (reason, key, won_as) in rules.items():
+        rejected = reason(staged[source]).isNotNull()
+        rows = (staged[source].select("file_name", rejected.alias("_rejected"), F.when(~rejected, key).alias("_key"))
+                .groupBy("file_name", "_rejected", "_key").agg(F.count(F.lit(1)).alias("_rows")))
+        winners = won.select(F.col(won_as).cast("string").alias("_key"), F.lit(True).alias("_won")).where("_key is not null").distinct()
+        counted = rows.join(winners, "_key", "left").groupBy("file_name").agg(
+            F.sum("_rows").alias("rows_staged"), F.sum(F.when(F.col("_rejected"), F.col("_rows"))).alias("rows_rejected"),
+            F.count("_key").alias("keys"), F.count("_won").alias("won_keys"))
+        own = files.where(F.col("file_name").startswith(feed.SOURCES[source][0])).join(counted, "file_name", "left").select(
+            "file_name", F.lit(source).alias("source"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_staged", "rows_rejected", "keys", "won_keys")])
+        accounts = own if accounts is None else accounts.unionByName(own)
+    return accounts
+
+
 # ---------------------------------------------------------------- upserts
 
 _MERGE = {"actions": (TY.typed_action_rows, TY.latest_actions, "id", "created_at", TY.TYPED_ACTION_COLUMNS),
