@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from trailmark import jobs
 from trailmark.plans import incremental as INC
 from trailmark.plans import pipeline as P
 from trailmark.plans import typed as TY
@@ -131,3 +132,13 @@ def test_rows_written_without_a_version_are_ignored(spark, catalog, monkeypatch)
     catalog.replace_rows(spark.createDataFrame([(1, DAY[1], 2)], schema), "typed", "t", "id", "at")
     assert sorted(map(tuple, catalog.read("typed", "t").collect())) == [(1, DAY[1], 2), (2, DAY[1], 1)]
     assert set(catalog.stored_days("typed", "t")) == {"2026-03-02"}
+
+
+def test_metrics_run_on_a_stored_table(spark, catalog):
+    pages = spark.createDataFrame([("home", "01", DAY[0])], PAGES)
+    actions = spark.createDataFrame([action(i, 10 * i, 0) for i in range(1, 4)], ACTIONS)
+    INC.refresh(catalog, actions, spark.createDataFrame([signup(0, "AA", 0)], SIGNUPS), pages)
+    # The folder holds no staged tables, so these figures can only come from the stored one.
+    assert [tuple(r) for r in jobs.conversion_count_by_country(spark, catalog.root).collect()] == [("AA", 1)]
+    assert [tuple(r) for r in jobs.weekly_conversions(spark, catalog.root).collect()] == [(dt.datetime(2026, 2, 23), 1)]
+    assert jobs.forecast_overall_rate(spark, catalog.root).count() == 61

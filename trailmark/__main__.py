@@ -2,6 +2,7 @@
 
     python -m trailmark <job> <folder of staged tables> [--show N] [--out PATH] [--master URL]
 
+Metric jobs take the root of a stored catalog as well, and then read its attributed table.
 Prints the first N rows, or writes the full result as Parquet to PATH.
 ``python -m trailmark --list`` names the jobs.
 """

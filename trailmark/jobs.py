@@ -3,7 +3,8 @@
 A job reads ``site_actions``, ``signups``, ``page_categories`` and
 ``feed_lines`` (Parquet) from the folder, derives everything else with Spark
 and returns a lazy DataFrame.  Jobs that publish layers write them below the
-shared folder of ``spark.checkpoint.dir``.
+shared folder of ``spark.checkpoint.dir``.  Metric, forecast and chi-square jobs
+also take the root of a stored catalog and then read its attributed table.
 """
 
 from __future__ import annotations
@@ -39,7 +40,15 @@ def _typed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Data
 
 
 def attributed_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The attributed table built from the staged tables of ``folder`` (lazy)."""
+    """The attributed table of ``folder``.
+
+    If the folder is the root of a catalog that a load or refresh has written, this is the newest stored
+    version, so metrics cost one scan of the columns they need.  Otherwise the table is built from the
+    folder's staged tables.
+    """
+    stored = Catalog(spark, folder).read("analytics", "attributed")
+    if stored is not None:
+        return stored
     actions, signups, pages = _typed(spark, folder)
     return A.build_attributed(actions, signups, pages)
 
