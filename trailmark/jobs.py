@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from trailmark.plans import attribution as A
 from trailmark.plans import metrics as M
 from trailmark.plans import dashboard as DB
+from trailmark.plans import drivers as DR
 from trailmark.plans import incremental as INC
 from trailmark.plans import nearest as N
 from trailmark.plans import paths as PA
 from trailmark.plans import pipeline as P
+from trailmark.plans import reattribution as RE
+from trailmark.plans import reports as RP
 from trailmark.plans import statistics as ST
 from trailmark.sources.catalog import Catalog
 from trailmark.plans import typed as TY
@@ -127,6 +130,12 @@ def shared_signup_actions(spark: SparkSession, folder: str) -> DataFrame:
     return A.shared_signup_actions(attributed_table(spark, folder))
 
 
+def late_signup_reattribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load day, the loaded actions whose attribution the day's signups changed."""
+    st = _staged(spark, folder)
+    return RE.late_signup_reattribution(st.actions, st.signups)
+
+
 # ---------------------------------------------------------------- metrics
 
 def _mart(fn):
@@ -213,6 +222,9 @@ def chi_square_country(spark: SparkSession, folder: str) -> DataFrame:
     return ST.chi_square_by(counts, "conversion_country")
 
 
+conversion_drivers = _mart(DR.conversion_drivers)
+
+
 # ---------------------------------------------------------------- nearest flavour
 
 def asof_nearest(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,6 +359,12 @@ def incremental_refresh(spark: SparkSession, folder: str, runs: int = 3) -> Data
     return table
 
 
+def weekly_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly conversions as reported at the end of each week with loads, from the table stored then."""
+    st = _staged(spark, folder)
+    return RP.report_each_week(Catalog.for_run(spark, "weekly-reports"), st.actions, st.signups, st.pages)
+
+
 # ---------------------------------------------------------------- dashboard
 
 def refresh_dashboard_data(spark: SparkSession, folder: str) -> DataFrame:

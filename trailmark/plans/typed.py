@@ -83,7 +83,7 @@ def typed_action_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-_ACTION_ORDER = ("created_at", "batched_at", "_raw_country", "measurement_category",
+ACTION_ORDER = ("created_at", "batched_at", "_raw_country", "measurement_category",
                  "ui_element", "_raw_mobile", "_raw_session")
 TYPED_ACTION_COLUMNS = ("id", "session_id", "country_name", "is_mobile", "ui_element",
                         "created_at", "measurement_category", "batched_at")
@@ -96,7 +96,7 @@ def dedup_actions(rows: DataFrame) -> DataFrame:
 
 def latest_actions(rows: DataFrame) -> DataFrame:
     """As :func:`dedup_actions`, with the staged texts that later merges need to break ties."""
-    return latest_per_key(rows, ["id"], [F.col(c) for c in _ACTION_ORDER])
+    return latest_per_key(rows, ["id"], [F.col(c) for c in ACTION_ORDER])
 
 
 def clean_actions(staged: DataFrame) -> DataFrame:
@@ -137,6 +137,7 @@ def signup_key(ts_text: Column, ip_text: Column) -> Column:
     return F.concat(F.coalesce(ts_text, F.lit("")), F.lit("/"), F.coalesce(ip_text, F.lit("")))
 
 
+SIGNUP_ORDER = ("batched_at", "important_score", "country_residency")
 TYPED_SIGNUP_COLUMNS = ("id", "timestamp", "country_residency", "ip_country",
                         "important_score", "batched_at")
 
@@ -154,8 +155,7 @@ def typed_signup_rows(staged: DataFrame) -> DataFrame:
 
 def dedup_signups(rows: DataFrame) -> DataFrame:
     """One row per id: latest load, then highest score, then greatest residency."""
-    order = [F.col("batched_at"), F.col("important_score"), F.col("country_residency")]
-    return latest_per_key(rows, ["id"], order).select(*TYPED_SIGNUP_COLUMNS)
+    return latest_per_key(rows, ["id"], [F.col(c) for c in SIGNUP_ORDER]).select(*TYPED_SIGNUP_COLUMNS)
 
 
 def clean_signups(staged: DataFrame) -> DataFrame:
