@@ -362,7 +362,7 @@ def incremental_refresh(spark: SparkSession, folder: str, runs: int = 3) -> Data
 def weekly_report_history(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly conversions as reported at the end of each week with loads, from the table stored then."""
     st = _staged(spark, folder)
-    return RP.report_each_week(Catalog.for_run(spark, "weekly-reports"), st.actions, st.signups, st.pages)
+    return RP.report_each_week(Catalog.for_run(spark, "weekly-reports"), st.actions, st.signups, st.pages, whole=True)
 
 
 # ---------------------------------------------------------------- dashboard
