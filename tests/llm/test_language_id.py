@@ -52,3 +52,15 @@ def test_odd_texts(spark):
     untaught = identify(docs, *train_on(docs.where("lang is null"))).collect()
     assert {(r.lang_pred, r.score) for r in untaught} == {("und", 0.0)}
     assert identify(docs.limit(0), *train_on(docs)).count() == 0
+
+
+def test_learns_every_language_however_many(spark):
+    # Made-up languages: each writes its words with two letters of its own.
+    texts = spark.range(230 * 30).selectExpr(
+        "concat('l', id % 230) as lang", "id as doc_id",
+        "concat_ws(' ', transform(sequence(1, 12), i -> concat(char(97 + (id % 230) div 16), char(97 + (id % 230) % 16), char(97 + (id + i * i) % 3)))) as text")
+    copies = texts.where("doc_id = 0").crossJoin(spark.range(9000).select()).unionByName(texts)
+    model, languages = train_on(copies)
+    assert len(languages) == 230
+    got = identify(texts, model, languages).join(texts.select("doc_id", "lang"), "doc_id")
+    assert got.where("lang = lang_pred").count() > 0.8 * 230 * 30

@@ -19,8 +19,10 @@ from trailmark.llm.hashing import text_bytes
 from trailmark.llm.sampling import chance
 
 WINDOW, UNITS = 64, 8
-#: Bounds of training: passages over all languages, bytes of each, and languages (the most frequent ones).
-PASSAGES, PASSAGE_CHARS, MOST_LANGUAGES = 4000, 256, 200
+#: Bounds of training: passages over all languages or of each language, whichever makes more, and characters of each.
+PASSAGES, OWN_PASSAGES, PASSAGE_CHARS = 4000, 20, 256
+#: Every so many languages take one more unit in each direction and one more epoch.
+LANGUAGES_A_UNIT = 8
 BATCH, EPOCHS, STEP = 256, 5, 0.02
 #: Windows read at once; their states fit the processor's cache.
 READ_WINDOWS = 2048
@@ -158,23 +160,27 @@ def pooled_chances(model: ByteTagger, data: np.ndarray, bounds: np.ndarray) -> n
 def train_on(examples: DataFrame, text_column: str = "text", language_column: str = "lang", passages: int = PASSAGES) -> tuple[ByteTagger, list[str]]:
     """A model of the languages of labelled texts, and their names in the order of its classes.
 
-    It sees at most 5,000 passages of 256 characters by default, about as many of each language, from any
-    part of a text.  Of more than 200 languages it learns the most frequent.
+    It learns every language there is, from about 4,000 distinct passages of 256 characters by default, as many of each
+    language and from any part of a text.  With more than 200 languages there are about 20 of each.  Copies of a text
+    count as one.
     """
     rows = examples.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where("lang is not null and text rlike '\\\\p{L}'")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
-    languages = sorted(r[0] for r in sizes)
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()
+    languages = sorted(r.lang for r in texts)
     if not languages:
         return ByteTagger(1), []
-    share = F.create_map(*(F.lit(x) for r in sizes for x in (r[0], min(1.0, passages / len(sizes) / r[1]))))
+    each = max(passages / len(texts), OWN_PASSAGES)
+    shares = examples.sparkSession.createDataFrame([(r.lang, min(1.0, each / r.n)) for r in texts], "lang string, share double")
     first = F.floor(chance("text", F.lit("place")) * F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0))).cast("int") + 1
-    picked = rows.where(chance("text", F.lit("sample")) < share[F.col("lang")]).select(
-        "lang", F.substring("text", first, F.lit(PASSAGE_CHARS)).alias("text")).limit(passages + passages // 4).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    picked = rows.join(F.broadcast(shares), "lang").where(chance("text", F.lit("sample")) < F.col("share")).select(
+        "lang", F.substring("text", first, F.lit(PASSAGE_CHARS)).alias("text")).distinct().limit(int(1.25 * each * len(texts)) + 1)
+    picked = picked.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     data, bounds = text_bytes(picked["text"])
     firsts, sizes, owners = cut_windows(bounds)
     codes = np.where(np.arange(WINDOW) < sizes[:, None], data[np.minimum(firsts[:, None] + np.arange(WINDOW), len(data) - 1)], 32)
-    model = ByteTagger(len(languages))
-    model.train(codes, np.searchsorted(np.array(languages), np.array(picked["lang"].to_pylist()))[owners])
+    more = len(languages) // LANGUAGES_A_UNIT
+    model = ByteTagger(len(languages), UNITS + more)
+    model.train(codes, np.searchsorted(np.array(languages), np.array(picked["lang"].to_pylist()))[owners], EPOCHS + more)
     return model, languages
 
 
