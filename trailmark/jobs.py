@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.plans import attribution as A
+from trailmark.plans import backtest as BT
 from trailmark.plans import metrics as M
 from trailmark.plans import dashboard as DB
 from trailmark.plans import drivers as DR
 from trailmark.plans import incremental as INC
+from trailmark.plans import journeys as J
+from trailmark.plans import metric_sums as MS
 from trailmark.plans import nearest as N
 from trailmark.plans import paths as PA
 from trailmark.plans import pipeline as P
@@ -222,9 +225,19 @@ def chi_square_country(spark: SparkSession, folder: str) -> DataFrame:
     return ST.chi_square_by(counts, "conversion_country")
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the trend forecasts of past Mondays would have missed the actual rates."""
+    return BT.forecast_backtest(MS.metric_sums(attributed_table(spark, folder)).checkpoint())
+
+
 conversion_drivers = _mart(DR.conversion_drivers)
 
 
+def page_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of converting sessions that would be lost without each page category."""
+    return J.page_removal_effect(Catalog.for_run(spark, "journeys"), attributed_table(spark, folder))
+
+
 # ---------------------------------------------------------------- nearest flavour
 
 def asof_nearest(spark: SparkSession, folder: str) -> DataFrame:
@@ -343,6 +356,12 @@ def incremental_recompute_affected(spark: SparkSession, folder: str,
     return INC.recompute_affected(st.actions, st.signups, cutoff)
 
 
+def _cutoffs(st: Staged, runs: int) -> list[dt.datetime | None]:
+    """Evenly spaced load times up to which each run takes the loads; the last run takes everything."""
+    lo, hi = st.actions.agg(F.min("batched_at"), F.max("batched_at")).first()
+    return [None if i == runs or lo is None else lo + (hi - lo) * i / runs for i in range(1, runs + 1)]
+
+
 def incremental_refresh(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Daily refresh replayed in ``runs`` runs over the staged loads; the last run's table.
 
@@ -351,14 +370,23 @@ def incremental_refresh(spark: SparkSession, folder: str, runs: int = 3) -> Data
     """
     st = _staged(spark, folder)
     catalog = Catalog.for_run(spark, "refresh")
-    lo, hi = st.actions.agg(F.min("batched_at"), F.max("batched_at")).first()
     table = None
-    for i in range(1, runs + 1):
-        upto = None if i == runs or lo is None else lo + (hi - lo) * i / runs
+    for upto in _cutoffs(st, runs):
         table = INC.refresh(catalog, st.actions, st.signups, st.pages, upto)
     return table
 
 
+def daily_metric_sums(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Stored sums per day behind the metrics, corrected after each of ``runs`` daily refreshes."""
+    st = _staged(spark, folder)
+    catalog = Catalog.for_run(spark, "metric-sums")
+    sums = None
+    for upto in _cutoffs(st, runs):
+        INC.refresh(catalog, st.actions, st.signups, st.pages, upto)
+        sums = MS.update_sums(catalog)
+    return sums
+
+
 def weekly_report_history(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly conversions as reported at the end of each week with loads, from the table stored then."""
     st = _staged(spark, folder)

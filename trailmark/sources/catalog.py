@@ -52,7 +52,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def _event_day(time_column: str) -> Column:
+def event_day(time_column: str) -> Column:
+    """The name of the day under which a row is stored."""
     return F.coalesce(F.to_date(time_column).cast("string"), F.lit(_NO_DAY)).alias("event_day")
 
 
@@ -116,9 +117,12 @@ class Catalog:
             return stored
         return self.spark.read.parquet(*[d.folder for d in stored.collect()])
 
-    def stored_days(self, layer: str, table: str) -> dict[str, str]:
-        """Which folder holds each event day of a table stored by day (rows without a time: day ``none``)."""
-        path = self.latest_path(layer, table)
+    def stored_days(self, layer: str, table: str, version: str | None = None) -> dict[str, str]:
+        """Which folder holds each event day of a table stored by day (rows without a time: day ``none``).
+
+        A day whose rows change gets another folder, so two versions differ in the days whose folders differ.
+        """
+        path = f"{self.table_path(layer, table)}/{version}" if version else self.latest_path(layer, table)
         listed = self.spark.read.parquet(path).collect() if path else []
         return {d.event_day: d.folder for d in listed if d.event_day != _SCHEMA_ONLY}
 
@@ -136,7 +140,7 @@ class Catalog:
         def write(df: DataFrame) -> set[str]:
             # Few files a day, and still several tasks for a day with many rows.
             part = F.pmod(F.xxhash64(key), F.lit(_PARTS_OF_A_DAY))
-            df.withColumn("event_day", _event_day(time_column)).repartition("event_day", part).write.mode(
+            df.withColumn("event_day", event_day(time_column)).repartition("event_day", part).write.mode(
                 "append").partitionBy("event_day").parquet(data)
             return {d.split("=", 1)[1] for d in list_dirs(self.spark, data)}
 
@@ -145,7 +149,7 @@ class Catalog:
         before = {} if whole else self.stored_days(layer, table)
         if before and written:
             keys = self.spark.read.parquet(data).select(key)
-            old = self._days(before, before).select(key, _event_day(time_column))
+            old = self._days(before, before).select(key, event_day(time_column))
             left = {r.event_day for r in old.join(keys, key, "left_semi").select("event_day").distinct().collect()}
             touched = (written | left) & set(before)
             if touched:
