@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from trailmark.plans import attribution as A
 from trailmark.plans import nearest as N
@@ -92,6 +93,30 @@ def test_first_match_with_finer_buckets_is_the_same(spark):
     assert pairs1.exceptAll(pairs5).count() == 0 and pairs5.exceptAll(pairs1).count() == 0
 
 
+def test_a_dense_country_gets_finer_buckets(spark):
+    actions, signups = _generated(8, n_actions=1200)
+    actions = [(i, g, "A" if i % 2 else c, *rest) for i, g, c, *rest in actions]
+    a, s = spark.createDataFrame(actions, TYPED_ACTIONS), spark.createDataFrame(signups, TYPED_SIGNUPS)
+    split = A.dense_countries(a, most_rows=100)
+    assert set(split) == {"A"} and A.dense_countries(a, most_rows=1200) == {}
+    width = -(-121 // split["A"])
+    sizes = Counter(_us(r[5]) // 60_000_000 // width for r in actions if r[2] == "A" and r[5])
+    assert len(sizes) > 8 and max(sizes.values()) <= 150
+    got = {r.conversion_id: (r.broker_id, r.conversion_seconds) for r in A.attribution_first_match(a, s, split).collect()}
+    assert got == _brute_first(actions, signups)
+    pairs, finer = A.attribution_candidates(a, s), A.attribution_candidates(a, s, split)
+    assert pairs.exceptAll(finer).count() == 0 and finer.exceptAll(pairs).count() == 0
+
+
+def test_nearest_reaches_over_groups_of_buckets(spark):
+    actions, signups = _generated(6, n_actions=60, n_signups=5)
+    far = [(1000 + i, 1, "A", True, "e", dt.datetime(year, 7, 1), "m", LOAD) for i, year in enumerate((1960, 1999, 2024, 2028, 2090))]
+    signups.append(("early", dt.datetime(1990, 1, 1), "A", "A", 1, LOAD))
+    df = N.nearest_match(spark.createDataFrame([*actions, *far], TYPED_ACTIONS).select("id", "created_at"),
+                         spark.createDataFrame(signups, TYPED_SIGNUPS))
+    assert {r.id: r.broker_id for r in df.collect()} == _brute_nearest([*actions, *far], signups)
+
+
 def test_nearest_equals_brute_force(spark):
     for seed in (4, 5):
         actions, signups = _generated(seed, n_signups=60)

@@ -6,6 +6,8 @@ buckets, put every right row into each bucket its range can reach, and then
 either equi-join on (key, bucket) or run one ordered window per (key, bucket).
 The bucket is part of the partition key, so a dense key (one country holding
 a large share of rows) is spread over many tasks instead of landing in one.
+Keys so dense that a single bucket is too much for a task get narrower buckets
+(``dense_keys``).
 """
 
 from __future__ import annotations
@@ -14,32 +16,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LEFT, _RIGHT = 0, 1
+_MOST_DENSE_KEYS = 100
+_BUCKETS_IN_A_GROUP = 65_536
 
 
-def _reach_buckets(tick: Column, max_ticks: int, width: int) -> Column:
+def _reach_buckets(tick: Column, max_ticks: int, width: int | Column) -> Column:
     """Buckets holding the left ticks in [tick - max_ticks, tick]."""
     lo = F.floor((tick - F.lit(max_ticks)) / F.lit(width)).cast("bigint")
     hi = F.floor(tick / F.lit(width)).cast("bigint")
     return F.explode(F.sequence(lo, hi))
 
 
-def _width(max_ticks: int, split: int) -> int:
-    if split < 1:
+def dense_keys(rows: DataFrame, *, key: str, tick: str, max_ticks: int, most_rows: int) -> dict[str, int]:
+    """Into how many parts the buckets of dense keys should be cut, for ``split`` of the joins below.
+
+    A key is dense if any of its buckets holds more than ``most_rows`` rows.  Each part costs another copy of the
+    key's right rows, so all other keys keep whole buckets; and so do dense keys beyond the 100 densest.  Counting is
+    a pass over two columns, which is cheap on a stored table.
+    """
+    bucket = F.floor(F.col(tick) / F.lit(max_ticks + 1))
+    densest = (rows.where(F.col(key).isNotNull() & F.col(tick).isNotNull())
+               .groupBy(F.col(key).cast("string").alias("key"), bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.max("n").alias("n")).where(F.col("n") > most_rows)
+               .orderBy(F.col("n").desc(), "key").limit(_MOST_DENSE_KEYS).collect())
+    return {r.key: min(-(-r.n // most_rows), max_ticks + 1) for r in densest}
+
+
+def _width(max_ticks: int, split: int | dict[str, int], key: str) -> int | Column:
+    """Ticks in a bucket: one number, or a column if ``split`` names single keys."""
+    parts = split if isinstance(split, dict) else {"": split}
+    if any(n < 1 for n in parts.values()):
         raise ValueError("split must be >= 1")
-    return max(1, -(-(max_ticks + 1) // split))
+    widths = {k: -(-(max_ticks + 1) // n) for k, n in parts.items()}
+    if not isinstance(split, dict):
+        return widths[""]
+    if not widths:
+        return max_ticks + 1
+    known = F.create_map(*[F.lit(x) for pair in widths.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, F.col(key).cast("string")), F.lit(max_ticks + 1))
 
 
 def interval_pairs(left: DataFrame, right: DataFrame, *, key: str, left_tick: str,
-                   right_tick: str, max_ticks: int, split: int = 1) -> DataFrame:
+                   right_tick: str, max_ticks: int, split: int | dict[str, int] = 1) -> DataFrame:
     """All pairs with equal ``key`` and ``0 <= right_tick - left_tick <= max_ticks``.
 
     An equi join on (key, bucket): each right row is copied into the
     ``split + 1`` (at most) buckets its range reaches; a pair meets in exactly
-    one bucket, so no pair is produced twice.  Left rows with a NULL key or
+    one bucket, so no pair is produced twice.  ``split`` is a number for all
+    keys or, from ``dense_keys``, one for each dense key.  Left rows with a NULL key or
     tick have no pairs.  Column names of the two sides must be distinct except
     ``key``.
     """
-    width = _width(max_ticks, split)
+    width = _width(max_ticks, split, key)
     lb = left.where(F.col(key).isNotNull() & F.col(left_tick).isNotNull()).withColumn(
         "_bucket", F.floor(F.col(left_tick) / F.lit(width)).cast("bigint"))
     rb = right.where(F.col(key).isNotNull() & F.col(right_tick).isNotNull()).withColumn(
@@ -51,7 +79,8 @@ def interval_pairs(left: DataFrame, right: DataFrame, *, key: str, left_tick: st
 
 
 def next_within(left: DataFrame, right: DataFrame, *, key: str, time: str, tick: str,
-                max_ticks: int, tie: str, carry: str, out: str, split: int = 1) -> DataFrame:
+                max_ticks: int, tie: str, carry: str, out: str,
+                split: int | dict[str, int] = 1) -> DataFrame:
     """Forward as-of join with a key and a tolerance.
 
     For every left row: among right rows with the same ``key``, a ``time``
@@ -63,9 +92,10 @@ def next_within(left: DataFrame, right: DataFrame, *, key: str, time: str, tick:
     right also has ``tie`` and ``carry``.  One window per (key, bucket) runs in
     descending time, where the last right row seen is the nearest following
     one; so the cost is one shuffle and one sort of left plus the copied
-    right rows, whatever the number of candidates per left row.
+    right rows, whatever the number of candidates per left row.  ``split`` cuts
+    the buckets of all keys, or of those that ``dense_keys`` names.
     """
-    width = _width(max_ticks, split)
+    width = _width(max_ticks, split, key)
     left_cols = left.columns
     live = F.col(key).isNotNull() & F.col(time).isNotNull() & F.col(tick).isNotNull()
     found_type = F.struct(F.col(tick).alias("t"), F.col(carry).alias("c"))
@@ -115,8 +145,9 @@ def nearest_either_side(left: DataFrame, right: DataFrame, *, time: str, tie: st
     Rows are grouped in time buckets of ``bucket`` units.  Inside a bucket two
     ordered windows find the last right row at or before and the first right
     row after each left row; a left row near a bucket edge takes the neighbour
-    from a per-bucket table (one row per bucket, prefix-filled in time order),
-    so no window ever spans more than one bucket of data.
+    from a per-bucket table.  That table (one row per bucket) is filled in two
+    steps, inside groups of 65,536 buckets and then from group to group, so a
+    window never spans more than one bucket of data or one group of buckets.
     """
     left_cols = left.columns
     found = F.struct(F.col(time).alias("t"), F.col(tie).cast("string").alias("id"),
@@ -162,12 +193,23 @@ def nearest_either_side(left: DataFrame, right: DataFrame, *, time: str, tie: st
         F.min(F.when(F.col("_kind") == _RIGHT, F.struct(F.col("_time").alias("k1"),
                                                          F.col("_tie").alias("k2"),
                                                          F.col("_found").alias("f")))).alias("_first"))
-    before = Window.orderBy(F.col("_b").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    edges = per_bucket.select(
+    group = F.floor(F.col("_b") / F.lit(_BUCKETS_IN_A_GROUP))
+    grouped = per_bucket.withColumn("_group", group)
+    inner = Window.partitionBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    before, after = inner.orderBy(F.col("_b").asc()), inner.orderBy(F.col("_b").desc())
+    # At ten minutes a bucket, a group is 15 months long: the table of all groups is a few rows.
+    groups = grouped.groupBy("_group").agg(F.max("_last").alias("_last"), F.min("_first").alias("_first"))
+    all_groups = groups.agg(F.collect_list(F.struct("_group", "_last", "_first")).alias("_groups"))
+
+    def beyond(side: str, is_beyond) -> Column:
+        return F.transform(F.filter("_groups", lambda g: is_beyond(g["_group"])), lambda g: g[side])
+
+    edges = grouped.crossJoin(F.broadcast(all_groups)).select(
         "_b",
-        F.last(F.col("_last.f"), ignorenulls=True).over(before).alias("_prev"),
-        F.last(F.col("_first.f"), ignorenulls=True).over(after).alias("_next"))
+        F.coalesce(F.last(F.col("_last.f"), ignorenulls=True).over(before),
+                   F.array_max(beyond("_last", lambda g: g < F.col("_group")))["f"]).alias("_prev"),
+        F.coalesce(F.last(F.col("_first.f"), ignorenulls=True).over(after),
+                   F.array_min(beyond("_first", lambda g: g > F.col("_group")))["f"]).alias("_next"))
 
     # Dead rows look up no edges (their bucket is a hash, not a time bucket).
     joined = inside.join(edges.withColumn("_dead", F.lit(False)), ["_dead", "_b"], "left")

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from trailmark.functions import times as TM
 from trailmark.functions.scores import score_bucket
-from trailmark.operators.asof import interval_pairs, next_within
+from trailmark.operators.asof import dense_keys, interval_pairs, next_within
 from trailmark.operators.ranking import number_within_groups
 from trailmark.operators.winners import closest_per_group
 from trailmark.plans.typed import page_lookup
 
 MAX_MINUTES = 120
+# Actions of one country within two hours that one task should sort.
+MOST_ACTIONS_IN_A_BUCKET = 1_000_000
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -55,7 +57,7 @@ def _gap_seconds(signup_us: Column, action_us: Column) -> Column:
     return TM.floor_div(signup_us, MICROS_PER_SECOND) - TM.floor_div(action_us, MICROS_PER_SECOND)
 
 
-def attribution_candidates(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
+def attribution_candidates(actions: DataFrame, signups: DataFrame, split: int | dict[str, int] = 1) -> DataFrame:
     """Every qualifying (action, signup) pair, once per pair."""
     us = TM.epoch_micros(F.col("created_at"))
     a = actions.select(F.col("id").alias("conversion_id"), F.col("country_name").alias("_k"),
@@ -69,7 +71,17 @@ def attribution_candidates(actions: DataFrame, signups: DataFrame, split: int =
                     _gap_seconds(F.col("_sus"), F.col("_aus")).alias("conversion_seconds")))
 
 
-def first_match(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
+def dense_countries(actions: DataFrame, most_rows: int = MOST_ACTIONS_IN_A_BUCKET) -> dict[str, int]:
+    """The ``split`` of the matches below for countries with very many actions at a time.
+
+    This is a pass of its own over the actions, meant for tables that are stored.
+    """
+    minute = TM.floor_div(TM.epoch_micros(F.col("created_at")), MICROS_PER_MINUTE)
+    return dense_keys(actions.select("country_name", minute.alias("_tick")), key="country_name", tick="_tick",
+                      max_ticks=MAX_MINUTES, most_rows=most_rows)
+
+
+def first_match(actions: DataFrame, signups: DataFrame, split: int | dict[str, int] = 1) -> DataFrame:
     """Typed actions (all columns kept) with their first qualifying signup.
 
     Adds the signup detail columns and ``conversion_seconds`` (0 when
@@ -89,7 +101,7 @@ def first_match(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataF
         .otherwise(F.lit(0).cast("bigint")).alias("conversion_seconds"))
 
 
-def attribution_first_match(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
+def attribution_first_match(actions: DataFrame, signups: DataFrame, split: int | dict[str, int] = 1) -> DataFrame:
     """conversion_id, broker_id, broker_timestamp, conversion_seconds per action."""
     return first_match(actions.select("id", "country_name", "created_at"), signups, split) \
         .select(F.col("id").alias("conversion_id"), "broker_id", "broker_timestamp",
@@ -119,7 +131,7 @@ def pick_winners(first: DataFrame) -> DataFrame:
         (mapped > 1).alias("is_several_conversion"))
 
 
-def attribution_winner(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
+def attribution_winner(actions: DataFrame, signups: DataFrame, split: int | dict[str, int] = 1) -> DataFrame:
     first = first_match(actions.select("id", "country_name", "created_at"), signups, split).checkpoint()
     w = pick_winners(first)
     return w.select(F.col("id").alias("conversion_id"), "broker_id", "conversion_seconds",
@@ -166,7 +178,7 @@ def with_session_counters(rows: DataFrame, *, won_id: str = "broker_id",
         conversions.cast("bigint").alias("conversions_by_session"))
 
 
-def session_counters(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
+def session_counters(actions: DataFrame, signups: DataFrame, split: int | dict[str, int] = 1) -> DataFrame:
     first = first_match(actions.select("id", "session_id", "country_name", "created_at"),
                         signups, split).checkpoint()
     w = pick_winners(first).select("id", "session_id", "created_at", "broker_id",
@@ -177,7 +189,7 @@ def session_counters(actions: DataFrame, signups: DataFrame, split: int = 1) ->
                     "conversions_by_session")
 
 
-def first_matches(actions: DataFrame, signups: DataFrame, split: int = 1) -> DataFrame:
+def first_matches(actions: DataFrame, signups: DataFrame, split: int | dict[str, int] = 1) -> DataFrame:
     """Each action's first qualifying signup, with just what winner pick and session numbering need."""
     return first_match(actions.select("id", "session_id", "country_name", "created_at"), signups, split).drop("country_name")
 
@@ -202,7 +214,7 @@ def attributed_rows(winners: DataFrame, actions: DataFrame, pages: DataFrame) ->
 
 
 def build_attributed(actions: DataFrame, signups: DataFrame, pages: DataFrame,
-                     split: int = 1) -> DataFrame:
+                     split: int | dict[str, int] = 1) -> DataFrame:
     """The wide attributed table: one row per typed action.
 
     ``actions``, ``signups`` and ``pages`` are typed tables (clean_* jobs).

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.plans import typed as TY
-from trailmark.plans.attribution import build_attributed
+from trailmark.plans.attribution import build_attributed, dense_countries
 from trailmark.schemas import ACTION_FIELDS, PAGE_FIELDS, SIGNUP_FIELDS
 from trailmark.sources import feed
 from trailmark.sources.catalog import Catalog
@@ -70,8 +70,8 @@ def publish_typed(catalog: Catalog, actions: DataFrame, signups: DataFrame,
 
 
 def publish_attributed(catalog: Catalog, actions: DataFrame, signups: DataFrame,
-                       pages: DataFrame) -> DataFrame:
-    return catalog.publish(build_attributed(actions, signups, pages), "analytics", "attributed", "conversion_id")
+                       pages: DataFrame, split: int | dict[str, int] = 1) -> DataFrame:
+    return catalog.publish(build_attributed(actions, signups, pages, split), "analytics", "attributed", "conversion_id")
 
 
 def run_full_load(lines: DataFrame, pages: DataFrame, catalog: Catalog) -> DataFrame:
@@ -89,7 +89,7 @@ def run_full_load(lines: DataFrame, pages: DataFrame, catalog: Catalog) -> DataF
     this = F.col("batched_at") == F.lit(loaded_at).cast("timestamp_ntz")
     typed = publish_typed(catalog, acts.where(this), sgns.where(this),
                           pgs.where(F.col("batched_at") <= F.lit(loaded_at).cast("timestamp_ntz")))
-    return publish_attributed(catalog, *typed)
+    return publish_attributed(catalog, *typed, split=dense_countries(typed[0]))
 
 
 def load_csv_folders(catalog: Catalog, root: str) -> DataFrame:
@@ -109,7 +109,7 @@ def load_csv_folders(catalog: Catalog, root: str) -> DataFrame:
                   F.col("batched_at") == F.lit(loaded_at).cast("timestamp_ntz"))
               for source, table in zip(feed.SOURCES, STAGED_COLUMNS)}
     typed = publish_typed(catalog, *(staged[source].select(*columns) for source, columns in zip(feed.SOURCES, STAGED_COLUMNS.values())))
-    won = publish_attributed(catalog, *typed).where("broker_id is not null")
+    won = publish_attributed(catalog, *typed, split=dense_countries(typed[0])).where("broker_id is not null")
     return _account_of_files(feed.file_names(catalog.spark, root, folders), staged, won)
 
 
