@@ -69,7 +69,7 @@ class QualityModel:
     shift: float = 0.0
 
     def output(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.weights + self.bias
+        return x @ self.weights.astype(x.dtype) + self.bias
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.output(x) + self.shift, -30, 30)))
@@ -163,13 +163,33 @@ def _described(rows: DataFrame) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch["text"])
-            x = [row.tobytes() for a, b in slices(bounds) for row in describe(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]).astype(np.float32)]
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["label"], pa.array(x, pa.binary())], names=["key", "label", "x"])
+            for a, b in slices(bounds):
+                x = [row.tobytes() for row in describe(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]).astype(np.float32)]
+                yield pa.RecordBatch.from_arrays([batch["key"][a:b], batch["label"][a:b], pa.array(x, pa.binary())], names=["key", "label", "x"])
 
     return rows.select("key", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("label").cast("int"), F.lit(-1)).alias("label")
                        ).mapInArrow(features, "key long, label int, x binary")
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of ``key, label, x`` rows in order of their keys, held once: they fill much of a small worker."""
+    keys, labels, parts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros((0, FEATURES), np.float32)]
+    for batch in batches:
+        keys.append(batch["key"].to_numpy(zero_copy_only=False))
+        labels.append(batch["label"].to_numpy())
+        parts.append(text_bytes(batch["x"])[0].view(np.float32).reshape(-1, FEATURES))
+    order = np.argsort(np.concatenate(keys), kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    x, first = np.empty((len(order), FEATURES), np.float32), 0
+    parts.reverse()
+    while parts:
+        part = parts.pop()
+        x[place[first:first + len(part)]] = part
+        first += len(part)
+    return x, np.concatenate(labels)[order]
+
+
 def _fitted(x: np.ndarray, labels: np.ndarray, totals: Mapping[int, int]) -> QualityModel:
     good, mixed, known = x[labels == 1], x[labels == -1], labels >= 0
     if not len(good) or not len(mixed):
@@ -196,9 +216,7 @@ def train_quality(labelled: DataFrame, unlabelled: DataFrame, id_column: str = "
     examples = about_each(marked, sample, "key", "label", found).union(about(rows(unlabelled, F.lit(None)), sample, "key"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("label", pa.int32()), ("x", pa.binary())])).sort_by("key")
-        x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(-1, FEATURES)
-        model = _fitted(x, table["label"].to_numpy(), totals)
+        model = _fitted(*_examples(batches), totals)
         yield pa.RecordBatch.from_pylist([{"weights": model.weights.tolist(), "rest": [float(v) for v in (model.bias, model.slope, model.shift)]}])
 
     # One task learns from the bounded sample, so that the driver gets no more than the weights.
@@ -229,9 +247,9 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = GOOD, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that score at least so much; all columns stay."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_scores(model, batch[text_column]) >= least))
+    """The documents that score at least so much; all columns stay.  Only the texts go to the Python workers, and none comes back."""
+    @F.arrow_udf("boolean")
+    def is_good(texts: pa.Array) -> pa.Array:
+        return pa.array(_scores(model, texts) >= least)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(is_good(F.col(text_column)))
