@@ -6,7 +6,7 @@ import datetime as dt
 
 from tests.test_attribution_edges import LOAD, T0, _actions, _signups
 from trailmark.plans import paths as PA
-from trailmark.plans.attribution import build_attributed
+from trailmark.plans.attribution import attribution_candidates, build_attributed
 from trailmark.schemas import TYPED_PAGES
 
 MINUTE = dt.timedelta(minutes=1)
@@ -35,3 +35,11 @@ def test_chance_matches(spark):
     signups = _signups(spark, [("a", T0 + MINUTE, "DE", None, 1), ("n", None, "DE", None, 1)])
     got = {r.country_name: tuple(r)[1:] for r in PA.chance_match_baseline(actions, signups).collect()}
     assert got == {"DE": (1, 0.5, 0.5), "FR": (0, 0.0, None), None: (0, 0.0, None)}
+
+
+def test_credit_forms_no_pairs_with_other_sessions(spark):
+    actions, signups, _ = _tables(spark)
+    crowd = _actions(spark, [(100 + i, 50 + i, "DE", T0) for i in range(40)])
+    sessions = spark.createDataFrame([("a", 1), ("b", None)], "broker_id string, session_id bigint")
+    pairs = attribution_candidates(actions.unionByName(crowd), signups, sessions=sessions)
+    assert sorted((r.conversion_id, r.broker_id) for r in pairs.collect()) == [(1, "a"), (2, "a"), (3, "a"), (4, "b")]

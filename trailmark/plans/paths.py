@@ -26,15 +26,14 @@ def touchpoint_credit(actions: DataFrame, signups: DataFrame, attributed: DataFr
     """Credit of each page category for won signups: first touch, last touch and equal shares.
 
     The touches of a won signup are the actions that qualify for it, in the sessions that won it.
-    Only won signups are paired with actions, so the pairs stay few.
+    Only these pairs are formed, so that busy countries cost no more than their touches.
     """
     rows = attributed.select("conversion_id", "session_id", "created_at", "page_category", "broker_id").checkpoint()
     won = rows.where(F.col("broker_id").isNotNull()).select(
-        "broker_id", F.col("session_id").alias("_session")).distinct()
+        "broker_id", "session_id").distinct()
     wanted = signups.join(won.select(F.col("broker_id").alias("id")), "id", "left_semi")
-    touches = (attribution_candidates(actions, wanted).select("conversion_id", "broker_id")
-               .join(rows.drop("broker_id"), "conversion_id").join(won, "broker_id")
-               .where(F.col("session_id").eqNullSafe(F.col("_session")))
+    touches = (attribution_candidates(actions, wanted, sessions=won).select("conversion_id", "broker_id")
+               .join(rows.drop("broker_id"), "conversion_id")
                .select("broker_id", "page_category", F.struct("created_at", "conversion_id").alias("_at")).checkpoint())
     ends = touches.groupBy("broker_id").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"),
                                             F.count(F.lit(1)).alias("_touches"))
