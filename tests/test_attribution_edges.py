@@ -140,3 +140,17 @@ def test_nearest_and_candidates_plans_have_no_nested_loop(spark, sf001):
     for df in (N.asof_nearest(actions, signups), A.attribution_candidates(actions, signups)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_only_contenders_reach_the_winner_pick(spark):
+    """A busy country: most matched actions are beaten by a neighbour and must not be compared again."""
+    after = dt.timedelta
+    actions = _actions(spark, [(i, i % 7, "DE" if i % 3 else "FR", T0 + after(seconds=i // 2 * 5)) for i in range(600)]
+                       + [(900, 1, None, T0), (901, 1, "DE", None), (902, 1, "DE", T0 + after(hours=9))])
+    signups = _signups(spark, [(f"s{i}", T0 + after(seconds=200 * i + 1), "DE", "FR" if i % 2 else None, i) for i in range(10)])
+    first = A.first_matches(actions, signups)
+    contenders = A.first_matches(actions, signups, contenders=True)
+    every, few = (A.pick_winners(m).orderBy("id").collect() for m in (first, contenders))
+    assert every == few
+    assert first.where("broker_id is not null").count() > 300
+    assert contenders.where("broker_id is not null").count() <= 2 * 2 * 10 * 2
