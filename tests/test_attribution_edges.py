@@ -143,7 +143,7 @@ def test_nearest_and_candidates_plans_have_no_nested_loop(spark, sf001):
 
 
 def test_only_contenders_reach_the_winner_pick(spark):
-    """A busy country: most matched actions are beaten by a neighbour and must not be compared again."""
+    """A busy country: most matched actions are beaten by a neighbour and must not be compared again (rows made up for the test)."""
     after = dt.timedelta
     actions = _actions(spark, [(i, i % 7, "DE" if i % 3 else "FR", T0 + after(seconds=i // 2 * 5)) for i in range(600)]
                        + [(900, 1, None, T0), (901, 1, "DE", None), (902, 1, "DE", T0 + after(hours=9))])
