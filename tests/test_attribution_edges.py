@@ -142,6 +142,14 @@ def test_nearest_and_candidates_plans_have_no_nested_loop(spark, sf001):
         assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_nearest_match_shuffles_its_rows_once(spark, sf001):
+    """Neighbours from other buckets come to the rows, which stay where their windows ran."""
+    from trailmark import jobs
+    actions, signups, _ = jobs._typed(spark, sf001)
+    plan = N.asof_nearest(actions, signups)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_dead#" in plan and "hashpartitioning(_b#" not in plan
+
+
 def test_only_contenders_reach_the_winner_pick(spark):
     """A busy country: most matched actions are beaten by a neighbour and must not be compared again (rows made up for the test)."""
     after = dt.timedelta
