@@ -150,6 +150,16 @@ def test_nearest_match_shuffles_its_rows_once(spark, sf001):
     assert "hashpartitioning(_dead#" in plan and "hashpartitioning(_b#" not in plan
 
 
+def test_matches_carry_no_details_of_signups(spark):
+    """Countries and scores join at the winner pick, and losers get none (rows made up for the test)."""
+    actions = _actions(spark, [(1, 1, "DE", T0), (2, 1, "DE", T0 + dt.timedelta(seconds=30)), (3, 2, None, None)])
+    signups = _signups(spark, [("s", T0 + dt.timedelta(seconds=60), "DE", "FR", 7)])
+    first = A.first_matches(actions, signups)
+    assert first.columns == list(A.FIRST_MATCH)
+    won = A.pick_winners(first, signups).orderBy("id").select("broker_country_residency", "broker_ip_country", "important_score", "created_at").collect()
+    assert [tuple(r) for r in won] == [(None, None, None, T0), ("DE", "FR", 7, T0 + dt.timedelta(seconds=30)), (None, None, None, None)]
+
+
 def test_only_contenders_reach_the_winner_pick(spark):
     """A busy country: most matched actions are beaten by a neighbour and must not be compared again (rows made up for the test)."""
     after = dt.timedelta
