@@ -121,6 +121,17 @@ def test_a_load_leaves_the_files_of_other_days(spark, catalog):
     assert catalog.read("analytics", "attributed", first).count() == len(old)
 
 
+def test_a_merge_shuffles_only_staged_columns_of_new_rows(spark, catalog, monkeypatch):
+    frame, moved = type(spark.range(1)), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *by: moved.append(df) or repartition(df, *by))
+    P.upsert(catalog, "actions", spark.createDataFrame([action(i, 10, 0) for i in range(1, 5)], ACTIONS))
+    got = P.upsert(catalog, "actions", spark.createDataFrame([action(2, 10, 1, "bb"), action(9, 10, 1)], ACTIONS))
+    assert {r.id: r.country_name for r in got.collect()} == {1: "AA", 2: "BB", 3: "AA", 4: "AA", 9: "AA"}
+    assert [sorted(r.id for r in df.collect()) for df in moved] == [[1, 2, 3, 4], [2, 9]]
+    assert not {"session_id", "country_name", "is_mobile"} & {c for df in moved for c in df.columns}
+
+
 def test_rows_written_without_a_version_are_ignored(spark, catalog, monkeypatch):
     schema = "id long, at timestamp_ntz, v int"
     catalog.replace_rows(spark.createDataFrame([(1, DAY[0], 1), (2, DAY[1], 1)], schema), "typed", "t", "id", "at")
